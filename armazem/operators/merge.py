@@ -67,6 +67,6 @@ def distinct_values(frames: Sequence[DataFrame], name: str) -> DataFrame:
     """Non-null distinct values of one column across several frames (each already projected)."""
     out = None
     for f in frames:
-        part = f.select(F.col(f.columns[0]).alias(name))
+        part = f.toDF(name)
         out = part if out is None else out.unionByName(part)
     return out.where(F.col(name).isNotNull()).distinct()
