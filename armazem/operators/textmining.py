@@ -1,15 +1,17 @@
 """Review text features: content tokens, top terms and lexicon sentiment.
 
-Tokens are exploded into rows and joined with the broadcast stop-word list
-and lexicon (both fixed reference tables); per-review results are grouped
-back by review id. The whole text of every review is processed.
+Content tokens are exploded into rows and anti-joined with the broadcast
+stop-word list; top terms are counted per (review, token) and ranked per
+review. Sentiment needs no shuffle: the fixed lexicon is inlined as map
+literals and each review is scored by an array expression, which also works
+inside a stream. The whole text of every review is processed.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armazem.functions.labels import emotion_label
@@ -51,46 +53,73 @@ def top_terms(df: DataFrame, stopwords: DataFrame, n: int = 3, id_col: str = "_i
     )
 
 
-def _lexicon_parts(lexicon: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    polar = F.broadcast(
-        lexicon.where(F.col("polarity").isNotNull()).select(F.col("word").alias("token"), F.col("polarity").cast("decimal(4,3)").alias("_pol"))
-    )
-    intens = F.broadcast(
-        lexicon.where(F.col("intensity").isNotNull()).select(F.col("word").alias("_w1"), F.col("intensity").cast("decimal(4,3)").alias("_int"))
-    )
-    neg = F.broadcast(lexicon.where(F.col("is_negator")).select(F.col("word").alias("_wn"), F.lit(True).alias("_neg")))
-    return polar, intens, neg
+LEXICON_ROW_LIMIT = 100_000
 
 
-def sentiment_scores(df: DataFrame, lexicon: DataFrame, id_col: str = "_id", text_col: str = "review") -> DataFrame:
-    """(id, score): exact mean weight of the review's lexicon matches, clipped to [-1, 1]; 0 without matches.
+def lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column, Column]:
+    """Map literals word -> polarity, word -> intensity and word -> negator flag.
+
+    The lexicon is a fixed reference table; its size is checked before it is
+    brought to the driver and inlined into the plan.
+    """
+    rows = lexicon.limit(LEXICON_ROW_LIMIT + 1).collect()
+    if len(rows) > LEXICON_ROW_LIMIT:
+        raise ValueError("sentiment lexicon is too large to inline")
+
+    def as_map(pairs, value_type):
+        if not pairs:
+            return F.create_map().cast(f"map<string,{value_type}>")
+        return F.create_map(*[x for k, v in pairs for x in (F.lit(k), F.lit(v).cast(value_type))])
+
+    pol = as_map([(r["word"], r["polarity"]) for r in rows if r["polarity"] is not None], "decimal(4,3)")
+    inten = as_map([(r["word"], r["intensity"]) for r in rows if r["intensity"] is not None], "decimal(4,3)")
+    neg = as_map([(r["word"], True) for r in rows if r["is_negator"]], "boolean")
+    return pol, inten, neg
+
 
-    A match weighs its polarity, times the intensity of a directly preceding
-    intensifier, times -0.5 when the token before it (before the intensifier,
-    if any) is a negator.
+def sentiment_expression(text: Column | str, lexicon: DataFrame) -> Column:
+    """Exact lexicon score of a text as a column expression (no shuffle), in [-1, 1].
+
+    Tokens are the white-space tokens of the cleaned text, stop words kept. A
+    token with a polarity weighs that polarity, times the intensity of a
+    directly preceding intensifier, times -0.5 when the token before it
+    (before the intensifier, if any) is a negator. The score is the mean
+    weight, clipped; 0 when nothing matches.
     """
-    polar, intens, neg = _lexicon_parts(lexicon)
-    toks = df.select(id_col, tokens(clean_text(text_col)).alias("_toks"))
-    exploded = toks.select(id_col, "_toks", F.posexplode("_toks").alias("_pos", "token"))
-    matches = exploded.join(polar, "token", "inner")
-    matches = matches.withColumn("_w1", F.when(F.col("_pos") >= 1, F.col("_toks")[F.col("_pos") - 1]))
-    matches = matches.withColumn("_w2", F.when(F.col("_pos") >= 2, F.col("_toks")[F.col("_pos") - 2]))
-    matches = matches.join(intens, "_w1", "left")
-    matches = matches.withColumn("_wn", F.when(F.col("_int").isNotNull(), F.col("_w2")).otherwise(F.col("_w1")))
-    matches = matches.join(neg, "_wn", "left")
+    pol, inten, neg = lexicon_maps(lexicon)
     one = F.lit(Decimal("1.000")).cast("decimal(4,3)")
-    weight = (
-        F.col("_pol")
-        * F.coalesce(F.col("_int"), one)
-        * F.when(F.col("_neg"), F.lit(NEGATION).cast("decimal(4,3)")).otherwise(one)
-    )
-    means = matches.groupBy(id_col).agg(F.avg(weight).alias("_mean"))
-    clipped = F.least(F.greatest(F.col("_mean"), F.lit(Decimal("-1"))), F.lit(Decimal("1")))
-    return (
-        df.select(id_col)
-        .join(means, id_col, "left")
-        .select(id_col, F.coalesce(clipped, F.lit(Decimal("0"))).cast("decimal(38,18)").alias("score"))
-    )
+    text_col = F.col(text) if isinstance(text, str) else text
+
+    def score(toks: Column) -> Column:
+        def at(i: Column) -> Column:
+            # 0-based element, null outside the array.
+            return F.when((i >= 0) & (i < F.size(toks)), F.try_element_at(toks, i + 1))
+
+        def weight(i: Column) -> Column:
+            prev_int = F.try_element_at(inten, at(i - 1))
+            neg_pos = F.when(prev_int.isNotNull(), i - 2).otherwise(i - 1)
+            negated = F.coalesce(F.try_element_at(neg, at(neg_pos)), F.lit(False))
+            factor = F.when(negated, F.lit(NEGATION).cast("decimal(4,3)")).otherwise(one)
+            w = F.try_element_at(pol, at(i)) * F.coalesce(prev_int, one) * factor
+            return w.cast("decimal(20,9)")
+
+        idx = F.sequence(F.lit(0), F.greatest(F.size(toks) - 1, F.lit(0)))
+        hits = F.filter(idx, lambda i: (F.size(toks) > 0) & F.try_element_at(pol, at(i)).isNotNull())
+        zero = F.lit(Decimal("0")).cast("decimal(38,9)")
+        total = F.aggregate(hits, zero, lambda acc, i: (acc + weight(i)).cast("decimal(38,9)"))
+        n = F.size(hits)
+        # greatest/least skip nulls, so clip only when there is a mean.
+        clipped = F.least(F.greatest(total / n, F.lit(Decimal("-1"))), F.lit(Decimal("1")))
+        return F.when(n > 0, clipped).otherwise(F.lit(Decimal("0"))).cast("decimal(38,18)")
+
+    # Bind the token array once (a one-element array mapped by a lambda), so the
+    # tokeniser runs once per text however often the score refers to it.
+    return F.element_at(F.transform(F.array(tokens(clean_text(text_col))), score), 1)
+
+
+def sentiment_scores(df: DataFrame, lexicon: DataFrame, id_col: str = "_id", text_col: str = "review") -> DataFrame:
+    """(id, score): the unrounded, clipped sentiment score of each row's text."""
+    return df.select(id_col, sentiment_expression(F.col(text_col), lexicon).alias("score"))
 
 
 def sentiment_polarity(df: DataFrame, lexicon: DataFrame, id_col: str = "_id", text_col: str = "review") -> DataFrame:

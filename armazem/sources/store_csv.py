@@ -136,7 +136,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so that line numbers are exact; the file name is
     the last path segment. A missing path raises.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("ficheiro"), "value"
     )
     lines = files.select(
