@@ -18,7 +18,11 @@ from armazem.functions.labels import emotion_label as label_of
 from armazem.functions.numbers import coerce_whole
 from armazem.functions.text import CUSTOMER_SENTINELS, clean_text, email_key, nullify, strip
 from armazem.functions.text import compose_name as full_name
+from armazem.functions.text import tokens as tokens_expr
 from armazem.operators import incremental as I
+from armazem.operators import rating as RT
+from armazem.operators import similarity as SIM
+from armazem.operators import sketches as SK
 from armazem.operators.identity import identity_clusters as clusters_of
 from armazem.operators.lookups import repair_district as repair
 from armazem.operators.merge import new_rows
@@ -600,3 +604,47 @@ def report_product_drill_across(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, sales and review measures side by side."""
     wh = initial_warehouse(spark, folder)
     return REP.report_product_drill_across(wh.read("tfvendas"), wh.read("tfreviews"), wh.read("dimproduto"))
+
+
+# -- sketches, similarity and learning ------------------------------------------
+def approx_customers_per_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per district over all loaded sales."""
+    wh = initial_warehouse(spark, folder)
+    sales = wh.read("tfvendas").join(wh.read("dimzona").select("zona_id", "distrito"), "zona_id")
+    return SK.approx_distinct_per(sales, "distrito", "cliente_id")
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile unit price per category over sold units."""
+    wh = initial_warehouse(spark, folder)
+    sold = wh.read("tfvendas").join(wh.read("dimproduto").select("produto_id", "categoria"), "produto_id")
+    return SK.weighted_quantiles(sold, "categoria", "precounitario", "quantidade")
+
+
+def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per key term for terms listed by at least one review in a thousand."""
+    src = Sources(spark, folder)
+    terms = terms_of(src.reviews, src.palavras_vazias)
+    listed = terms.select(F.explode(F.split("top3termos", ", ")).alias("term")).where(F.col("term") != "n/a")
+    total = src.reviews.count()
+    return SK.frequent_items(listed, "term", total)
+
+
+def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of reviews whose token sets have Jaccard similarity of at least 0.8."""
+    reviews = Sources(spark, folder).reviews
+    return SIM.near_duplicates(reviews, "_id", tokens_expr(clean_text("review")))
+
+
+def rating_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Star ratings of 2025 reviews predicted by a model trained on earlier reviews."""
+    src = Sources(spark, folder)
+    labelled = src.reviews.select(
+        "_id", "review", parse_event_date("data").alias("data_parsed"), coerce_whole("rating").alias("label")
+    ).where(F.col("label").between(1, 5) & F.col("data_parsed").isNotNull() & F.col("review").isNotNull())
+    labelled = labelled.withColumn("label", F.col("label").cast("double"))
+    train = labelled.where(F.col("data_parsed") < F.lit(dt.date(2025, 1, 1)))
+    test = labelled.where(F.col("data_parsed").between(dt.date(2025, 1, 1), dt.date(2025, 12, 31)))
+    model = RT.train_rating_model(train, src.lexico)
+    RT.save_rating_model(model, spark, new_folder(spark, "rating-model"))
+    return RT.predict_ratings(model, test, src.lexico)
