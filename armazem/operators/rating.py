@@ -1,8 +1,8 @@
 """Star rating from review text: a Spark ML regression over hashed term features.
 
-Features are the TF-IDF of the cleaned review tokens (hashed, so the
+Features are the presence of cleaned review tokens (hashed, so the
 vocabulary never passes through the driver) plus the lexicon sentiment
-score. A linear regression is trained on labelled reviews before a split
+score; a ridge penalty keeps the many sparse term weights small. A linear regression is trained on labelled reviews before a split
 date; predictions are rounded and clipped to 1..5. The fitted pipeline is
 saved together with the date range it was trained on.
 """
@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +43,9 @@ def train_rating_model(labelled: DataFrame, lexicon: DataFrame, date_col: str =
     feats = rating_features(labelled, lexicon)
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=FEATURES),
-            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-            VectorAssembler(inputCols=["tfidf", "sentiment"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0, maxIter=50),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=FEATURES, binary=True),
+            VectorAssembler(inputCols=["tf", "sentiment"], outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="label", regParam=1.0, elasticNetParam=0.0, maxIter=50),
         ]
     )
     model = pipeline.fit(feats)
