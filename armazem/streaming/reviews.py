@@ -12,6 +12,10 @@ day's row is emitted once no review that passes the rule can still arrive
 for it. The watermark column never runs ahead of arrival time, hence it never
 drops a row the rule keeps. Dropped late reviews are counted by a second
 query. Both sinks write one ``batch_id`` partition per micro-batch.
+
+Windows close in the micro-batch after the one that moved the watermark
+past them; a bounded replay therefore ends with input that moves the
+watermark (a later-dated review) followed by one more batch.
 """
 
 from __future__ import annotations
