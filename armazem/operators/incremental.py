@@ -51,7 +51,7 @@ def reviews_delta(reviews: DataFrame, mark: str | dt.date, cutoff: str | dt.date
 
 def child_delta(lines: DataFrame, headers: DataFrame, key: str = "venda_id") -> DataFrame:
     """Child rows whose parent key is among the extracted headers."""
-    return lines.join(headers.select(key), key, "left_semi")
+    return lines.join(headers.select(key), key, "left_semi").select(*lines.columns)
 
 
 def late_entries(df: DataFrame, entry_order: str, date_col: str) -> DataFrame:

@@ -60,7 +60,7 @@ def new_rows(df: DataFrame, stored: DataFrame | None, key: str | Sequence[str])
     if stored is None:
         return df
     keys = [key] if isinstance(key, str) else list(key)
-    return df.join(stored.select(*keys).distinct(), keys, "left_anti")
+    return df.join(stored.select(*keys).distinct(), keys, "left_anti").select(*df.columns)
 
 
 def distinct_values(frames: Sequence[DataFrame], name: str) -> DataFrame:

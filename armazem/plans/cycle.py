@@ -238,9 +238,8 @@ def enforce_constraints(
     rejected = []
     full = {t: stored[t].unionByName(tables[t]) if t in tables else stored[t] for t in stored}
     for t in ("tfvendas", "tfreviews"):
-        cand = cut_lineage(tables[t])
         fks = {c: (full[d], k) for c, (d, k) in FOREIGN_KEYS[t].items()}
-        flagged = constraint_flags(cand, PRIMARY_KEYS[t], fks)
+        flagged = constraint_flags(tables[t], PRIMARY_KEYS[t], fks)
         reason = (
             F.when(F.col("_null"), F.lit("not_null"))
             .when(F.col("_dup"), F.lit("primary_key"))
@@ -297,9 +296,8 @@ def load_cycle(
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     added = {}
     for t in WRITE_ORDER:
-        df = cut_lineage(frames.tables[t])
-        wh.append(t, df, run)
-        added[t] = df.count()
+        wh.append(t, frames.tables[t], run)
+        added[t] = wh.read(t, [run]).count()
         if stop_after == t:
             raise Interrupted(f"stopped after writing {t}; run {run} is not published")
     added["dimclientehistorico"] = 0

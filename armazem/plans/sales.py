@@ -1,7 +1,8 @@
 """Sales facts for both channels, with every rejected line given a reason.
 
 Online lines are counted per (sale, product) before any lookup join, so
-the joins see one row per fact instead of one per unit.
+the customer, product and zone joins see one row per fact instead of one
+per unit.
 """
 
 from __future__ import annotations
@@ -90,8 +91,14 @@ def fact_sales_online(
     ``keys`` maps cliente_id to sk, ``products`` is the product dimension and
     ``cust_zones`` maps cliente_id to zona_id.
     """
-    qty = line_quantities(lines.join(headers.select("venda_id"), "venda_id", "left_semi"))
-    facts = qty.join(headers.select("venda_id", F.col("data_venda").alias("data"), "cliente_id"), "venda_id")
+    # One join brings each line its header; the count per (sale, product) then
+    # runs on the join's partitioning by sale, before the lookups.
+    dated = lines.select("venda_id", "produto_id").join(
+        headers.select("venda_id", F.col("data_venda").alias("data"), "cliente_id"), "venda_id"
+    )
+    facts = dated.groupBy("venda_id", "produto_id", "data", "cliente_id").agg(
+        F.count(F.lit(1)).cast("int").alias("quantidade")
+    )
     facts = facts.join(keys, "cliente_id", "left")
     prod = products.select("produto_id", F.col("preco").alias("precounitario"), F.lit(True).alias("_found"))
     facts = facts.join(prod, "produto_id", "left")
