@@ -85,20 +85,28 @@ def fact_sales_online(
     keys: DataFrame,
     products: DataFrame,
     cust_zones: DataFrame,
+    grain: str = "line",
 ) -> OnlineFacts:
-    """Online facts at line grain for the given (already windowed) sale headers.
+    """Online facts for the given (already windowed) sale headers.
 
     ``keys`` maps cliente_id to sk, ``products`` is the product dimension and
-    ``cust_zones`` maps cliente_id to zona_id.
+    ``cust_zones`` maps cliente_id to zona_id. ``grain='line'`` gives one row
+    per (sale, product) with its units; ``grain='basket'`` gives one row per
+    sale: its first product (smallest line id) with the basket's line count.
     """
-    # One join brings each line its header; the count per (sale, product) then
-    # runs on the join's partitioning by sale, before the lookups.
-    dated = lines.select("venda_id", "produto_id").join(
-        headers.select("venda_id", F.col("data_venda").alias("data"), "cliente_id"), "venda_id"
-    )
-    facts = dated.groupBy("venda_id", "produto_id", "data", "cliente_id").agg(
-        F.count(F.lit(1)).cast("int").alias("quantidade")
-    )
+    hdr = headers.select("venda_id", F.col("data_venda").alias("data"), "cliente_id")
+    if grain == "basket":
+        basket = collapse_basket(lines.join(headers.select("venda_id"), "venda_id", "left_semi"))
+        facts = basket.join(hdr, "venda_id")
+    elif grain == "line":
+        # One join brings each line its header; the count per (sale, product)
+        # then runs on the join's partitioning by sale, before the lookups.
+        dated = lines.select("venda_id", "produto_id").join(hdr, "venda_id")
+        facts = dated.groupBy("venda_id", "produto_id", "data", "cliente_id").agg(
+            F.count(F.lit(1)).cast("int").alias("quantidade")
+        )
+    else:
+        raise ValueError(f"unknown grain {grain!r}")
     facts = facts.join(keys, "cliente_id", "left")
     prod = products.select("produto_id", F.col("preco").alias("precounitario"), F.lit(True).alias("_found"))
     facts = facts.join(prod, "produto_id", "left")

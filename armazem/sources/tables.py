@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-S, L, I, D, TS, B = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.TimestampType(), T.BooleanType()
+S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.BooleanType()
+# Change-feed times are wall-clock values without a zone; reading them as
+# timestamp_ntz keeps their calendar day independent of the session time zone.
+TS = T.TimestampNTZType()
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -119,3 +122,38 @@ class Sources:
     def palavras_vazias(self) -> DataFrame:
         """Stop words, broadcast-ready: fixed size, checked once."""
         return bounded(self.table("palavras_vazias"))
+
+
+def read_relational(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
+    partitions: int = 1,
+) -> DataFrame:
+    """A table of the shop database over JDBC, read in ``partitions`` ranges of ``partition_column``.
+
+    Filters and column pruning on the result are pushed into the database query.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower, upperBound=upper, numPartitions=partitions, properties=properties
+    )
+
+
+def read_review_documents(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Review documents from JSON (an array per file when ``multiline``, else JSON Lines).
+
+    The document id may arrive as ``{"$oid": ...}``; it is kept as its text.
+    """
+    raw_schema = T.StructType(
+        [T.StructField("_id", T.StringType())] + [f for f in SCHEMAS["reviews"].fields if f.name != "_id"]
+    )
+    docs = spark.read.schema(raw_schema).option("multiLine", multiline).json(path)
+    oid = F.get_json_object(F.col("_id"), "$.$oid")
+    return docs.withColumn("_id", F.coalesce(oid, F.col("_id")))
+

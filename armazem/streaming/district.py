@@ -27,7 +27,7 @@ CURRENT = T.StructType(
     [
         T.StructField("cliente_id", T.LongType()),
         T.StructField("best", T.StructType([
-            T.StructField("alterado_em", T.TimestampType()),
+            T.StructField("alterado_em", T.TimestampNTZType()),
             T.StructField("mudanca_id", T.LongType()),
             T.StructField("distrito", T.StringType()),
         ])),

@@ -112,3 +112,37 @@ def test_survivorship_and_keep_first(spark):
     assert got == {1: ("Ana", 9), 2: (None, None)}
     first = {r["k"]: r["o"] for r in keep_first(df, "k", "o").collect()}
     assert first == {1: 1, 2: 1}
+
+
+def test_conform_columns(spark):
+    from armazem.operators.conform import conform_columns
+
+    df = spark.createDataFrame([(1, "5")], "id long, nif_cliente string")
+    out = conform_columns(df, ["cliente_id", "nif", "distrito"], defaults={"distrito": ("Desconhecido", "string")})
+    assert out.columns == ["cliente_id", "nif", "distrito"]
+    assert tuple(out.first()) == (1, "5", "Desconhecido")
+
+
+def test_review_documents_keep_text_ids(spark, tmp_path):
+    from armazem.sources.tables import read_review_documents
+
+    # Made-up review documents for the test.
+    path = tmp_path / "reviews.json"
+    path.write_text('[{"_id": {"$oid": "61d2efb75e00000000000000"}, "data": "2022-01-02", "email": "a@x.pt", "id_produto": 1, "rating": "5", "review": "bom"},'
+                    ' {"_id": "61d2efb75e00000000000001", "data": null, "email": null, "id_produto": null, "rating": null, "review": null}]')
+    rows = {r["_id"]: r for r in read_review_documents(spark, str(path)).collect()}
+    assert set(rows) == {"61d2efb75e00000000000000", "61d2efb75e00000000000001"}
+    assert rows["61d2efb75e00000000000000"]["review"] == "bom"
+
+
+def test_basket_grain(spark):
+    from armazem.plans.sales import fact_sales_online
+
+    headers = spark.createDataFrame([(1, None, 9)], "venda_id long, data_venda date, cliente_id long")
+    lines = spark.createDataFrame([(1, 1, 7), (2, 1, 7), (3, 1, 9)], "id long, venda_id long, produto_id long")
+    keys = spark.createDataFrame([(9, 100)], "cliente_id long, sk long")
+    prods = spark.createDataFrame([(7, 1), (9, 2)], "produto_id long, preco int")
+    zones = spark.createDataFrame([(9, 3)], "cliente_id long, zona_id long")
+    line = {(r["produto_id"], r["quantidade"]) for r in fact_sales_online(headers, lines, keys, prods, zones).facts.collect()}
+    basket = {(r["produto_id"], r["quantidade"]) for r in fact_sales_online(headers, lines, keys, prods, zones, "basket").facts.collect()}
+    assert line == {(7, 2), (9, 1)} and basket == {(7, 3)}
