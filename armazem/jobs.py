@@ -37,7 +37,7 @@ from armazem.plans import reports as REP
 from armazem.plans import sales as V
 from armazem.plans.conformed import calendar_rows
 from armazem.plans.cycle import Interrupted, load_cycle
-from armazem.plans.history import dedupe_changes, district_history
+from armazem.plans.history import dedupe_changes, load_district_history
 from armazem.plans.stages import DEFAULT_CUTOFF, Stages
 from armazem.session import cut_lineage, new_folder
 from armazem.sources import store_csv
@@ -345,9 +345,14 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd4_customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed district intervals per customer from the change feed."""
+    """Closed district intervals per customer, applied to a customer dimension from the change feed."""
     st = Stages(spark, folder)
-    return district_history(st.src.mudancas_distrito, st.src.concelhos, C.online_crosswalk(st.online.rows)).history
+    wh = Warehouse(spark, new_folder(spark, "history"))
+    run = "r-customers"
+    wh.append("dimcliente", st.online.dimension, run)
+    wh.save_identity(st.online.resolution.registry, st.online.resolution.high_water, C.online_crosswalk(st.online.rows), run)
+    wh.publish(run, DEFAULT_CUTOFF)
+    return load_district_history(spark, st.src.mudancas_distrito, st.src.concelhos, wh.root).history
 
 
 def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:

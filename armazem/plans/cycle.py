@@ -138,7 +138,6 @@ def plan_cycle(
 
         exploded = P.explode_store_lines(P.parse_list_cells(store))
         store_p = P.dim_product_store(exploded.positions)
-        rejects.append(_rejects(exploded.rejects, "produto_loja", _key("ficheiro", "linha")))
         rejects.append(_rejects(store_p.missing_id, "produto_loja", _key("ficheiro", "linha", "pos")))
         rejects.append(_rejects(store_p.incomplete, "produto_loja", F.col("produto_id")))
         catalogue = P.product_union(prod_online, store_p.dimension)
@@ -175,7 +174,14 @@ def plan_cycle(
         )
         store_f = V.fact_sales_store(store, gaz, store_x, valid, zones_all, catalogue)
         facts.append(store_f.facts)
-        rejects.append(_rejects(store_f.line_rejects, "venda_loja", _key("ficheiro", "linha")))
+        # A line is rejected once before the explode: a bad date first, then
+        # lists of unequal length (ids and prices for the sale, any of the six
+        # for the catalogue).
+        list_rejects = exploded.rejects.select("ficheiro", "linha", "reason").join(
+            store_f.line_rejects.select("ficheiro", "linha"), ["ficheiro", "linha"], "left_anti"
+        )
+        line_rejects = store_f.line_rejects.unionByName(list_rejects)
+        rejects.append(_rejects(line_rejects, "venda_loja", _key("ficheiro", "linha")))
         rejects.append(_rejects(store_f.position_rejects, "venda_loja", _key("ficheiro", "linha", "pos")))
         extracted["venda_loja"] = store
         dates.append(store.select(parse_event_date("data").alias("data")))

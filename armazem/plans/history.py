@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armazem.operators.lookups import UNKNOWN_DISTRICT, repair_district
-from armazem.operators.merge import keep_first
+from armazem.operators.merge import keep_first, new_rows
+from armazem.session import cut_lineage
+from armazem.sources.warehouse import Warehouse, new_run_id
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
@@ -56,3 +58,27 @@ def apply_district_changes(dimcliente: DataFrame, hist: DistrictHistory) -> Data
     """The customer dimension with each changed customer's district set to its current value."""
     cur = hist.current.select("cliente_id", F.col("distrito").alias("_cur"))
     return dimcliente.join(cur, "cliente_id", "left").withColumn("distrito", F.coalesce("_cur", "distrito")).drop("_cur")
+
+
+def load_district_history(
+    spark: SparkSession, changes: DataFrame, gazetteer: DataFrame, root: str, run_id: str | None = None
+) -> DistrictHistory:
+    """Apply the change feed to a published warehouse as one new run.
+
+    Appends the closed intervals not stored yet to ``dimclientehistorico``
+    and writes a new version of every customer whose current district
+    changed; only customers of the dimension are touched, and a rerun over
+    the same feed appends nothing. Returns the computed history.
+    """
+    wh = Warehouse(spark, root)
+    run = run_id or new_run_id()
+    hist = district_history(changes, gazetteer, wh.read_crosswalk())
+    dim = wh.read("dimcliente")
+    in_dim = hist.history.join(dim.select("cliente_id"), "cliente_id", "left_semi")
+    new_hist = cut_lineage(new_rows(in_dim, wh.read("dimclientehistorico"), ["cliente_id", "data_inicio", "data_fim"]))
+    updated = apply_district_changes(dim, hist)
+    changed = cut_lineage(updated.join(dim, list(dim.columns), "left_anti").select(*dim.columns))
+    wh.append("dimclientehistorico", new_hist, run)
+    wh.append("dimcliente", changed, run)
+    wh.publish(run, None)
+    return hist

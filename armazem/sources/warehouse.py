@@ -67,6 +67,9 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "dimclientehistorico": ("cliente_id", "data_inicio", "data_fim"),
 }
 
+# Tables whose rows a later run may replace (the customer's current district).
+VERSIONED = frozenset({"dimcliente"})
+
 # Foreign keys: fact column -> (dimension, dimension column).
 FOREIGN_KEYS: dict[str, dict[str, tuple[str, str]]] = {
     "tfvendas": {
@@ -138,23 +141,39 @@ class Warehouse:
         return df.where(F.col("run_id").isin(runs)) if runs else df.limit(0)
 
     def read(self, table: str, runs: list[str] | None = None) -> DataFrame:
-        """Published rows of a warehouse table (empty when the table is missing)."""
-        df = self._read(f"{self.root}/tables/{table}", _with_run(TABLES[table]))
-        return self._published(df, runs).drop("run_id")
+        """Published rows of a warehouse table (empty when the table is missing).
+
+        Versioned tables keep, per key, the row of the latest published run.
+        """
+        df = self._published(self._read(f"{self.root}/tables/{table}", _with_run(TABLES[table])), runs)
+        if table not in VERSIONED:
+            return df.drop("run_id")
+        order = self._read(f"{self.root}/runs", RUNS).select("run_id", "published_at")
+        keys = list(PRIMARY_KEYS[table])
+        rest = [c for c in TABLES[table].fieldNames() if c not in keys]
+        # Unpublished runs have no marker, so they sort first and never win.
+        dated = df.join(F.broadcast(order), "run_id", "left")
+        latest = dated.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct("published_at", "run_id")).alias("_row"))
+        return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
 
     def read_quarantine(self, runs: list[str] | None = None) -> DataFrame:
         return self._published(self._read(f"{self.root}/quarantine", QUARANTINE), runs)
 
+    def _latest_snapshot(self, path: str, schema: T.StructType) -> DataFrame:
+        """Rows of the newest published run that wrote a snapshot at ``path``."""
+        df = self._read(path, schema)
+        runs = self._read(f"{self.root}/runs", RUNS)
+        with_snap = df.select("run_id").distinct().join(runs, "run_id")
+        row = with_snap.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").first()
+        return (df.where(F.col("run_id") == row["run_id"]) if row else df.limit(0)).drop("run_id")
+
     def read_registry(self) -> DataFrame:
-        """The registry snapshot of the latest published run (empty if none)."""
-        run = self.latest_run()
-        df = self._read(f"{self.root}/registry", REGISTRY)
-        return (df.where(F.col("run_id") == run) if run else df.limit(0)).drop("run_id")
+        """The registry snapshot of the latest published run that saved one (empty if none)."""
+        return self._latest_snapshot(f"{self.root}/registry", REGISTRY)
 
     def read_crosswalk(self) -> DataFrame:
-        run = self.latest_run()
-        df = self._read(f"{self.root}/crosswalk", CROSSWALK)
-        return (df.where(F.col("run_id") == run) if run else df.limit(0)).drop("run_id")
+        """The crosswalk snapshot of the latest published run that saved one (empty if none)."""
+        return self._latest_snapshot(f"{self.root}/crosswalk", CROSSWALK)
 
     def read_audit(self, run_id: str) -> DataFrame:
         return self._read(f"{self.root}/audit", AUDIT).where(F.col("run_id") == run_id).drop("run_id")

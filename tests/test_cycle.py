@@ -92,3 +92,20 @@ def test_interrupted_cycle_leaves_nothing_visible(spark, src, loaded):
     assert all(wh.read(t).count() == 0 for t in TABLES)
     load_cycle(spark, src, root, "2026-01-01")
     assert {t: wh.read(t).count() for t in TABLES} == {t: wh_full.read(t).count() for t in TABLES}
+
+
+def test_district_history_updates_and_is_idempotent(spark, src, loaded):
+    from armazem.plans.history import load_district_history
+
+    wh, _ = loaded
+    before = wh.read("dimcliente").count()
+    registry_before = wh.read_registry().count()
+    load_district_history(spark, src.mudancas_distrito, src.concelhos, wh.root)
+    hist = wh.read("dimclientehistorico")
+    assert wh.read("dimcliente").count() == before
+    assert wh.read_registry().count() == registry_before
+    assert hist.join(wh.read("dimcliente").select("cliente_id"), "cliente_id", "left_anti").count() == 0
+    assert hist.where("data_fim <= data_inicio").count() == 0
+    n = hist.count()
+    load_district_history(spark, src.mudancas_distrito, src.concelhos, wh.root)
+    assert wh.read("dimclientehistorico").count() == n
