@@ -6,18 +6,18 @@ else ``,``. Fields split on the separator outside double quotes; a quoted
 field loses its quotes and ``""`` becomes ``"``. Header spellings and column
 order vary by file, so columns are matched by their normalised name.
 
-Everything runs as Spark expressions except header normalisation (Unicode
-decomposition), a small vectorised helper applied to header cells only.
+Everything runs as Spark expressions; header normalisation uses a character
+table derived from the Unicode database at import time.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from armazem.functions.text import strip
 
 # Normalised names of the columns a store export carries.
 STORE_COLUMNS = (
@@ -63,9 +63,36 @@ def normalize_name(name: str) -> str:
     return bare.replace(" ", "_").replace("-", "_").replace(".", "")
 
 
-@F.pandas_udf(T.StringType())
-def _normalize_names(names: pd.Series) -> pd.Series:
-    return names.map(lambda n: None if n is None else normalize_name(n))
+def _decomposition_table() -> tuple[str, str]:
+    """Characters whose NFKD form without combining marks is one other character, and those characters.
+
+    Built from the Unicode database for the Basic Multilingual Plane;
+    combining marks themselves come last and map to nothing (deleted by
+    ``translate``). Characters that decompose into several characters are
+    left as they are.
+    """
+    source, target, marks = [], [], []
+    for cp in range(0x80, 0x10000):
+        ch = chr(cp)
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        if unicodedata.combining(ch):
+            marks.append(ch)
+            continue
+        base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
+        if len(base) == 1 and base != ch:
+            source.append(ch)
+            target.append(base)
+    return "".join(source + marks), "".join(target)
+
+
+_DECOMPOSE_FROM, _DECOMPOSE_TO = _decomposition_table()
+
+
+def normalize_name_column(c: Column) -> Column:
+    """:func:`normalize_name` as a Spark expression (strip, lower, drop accents, '_' for ' ' and '-', no '.')."""
+    bare = F.translate(F.lower(strip(c)), _DECOMPOSE_FROM, _DECOMPOSE_TO)
+    return F.translate(bare, " -.", "__")
 
 
 def export_headers(lines: DataFrame) -> DataFrame:
@@ -83,7 +110,7 @@ def export_headers(lines: DataFrame) -> DataFrame:
         "ficheiro",
         (F.col("pos0") + 1).cast("int").alias("pos"),
         "raw",
-        _normalize_names("raw").alias("name"),
+        normalize_name_column(F.col("raw")).alias("name"),
         "sep",
     )
 
