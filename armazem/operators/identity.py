@@ -255,20 +255,29 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _is_stars(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node (edges have u < v).
+
+    That holds when no node is both a centre and a leaf and every leaf has a
+    single centre; it is the fixed point of the star rounds.
+    """
+    two_centres = edges.groupBy("v").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).limit(1).count()
+    if two_centres:
+        return False
+    centre_leaf = edges.select("u").join(edges.select(F.col("v").alias("u")), "u", "left_semi").limit(1).count()
+    return centre_leaf == 0
+
+
 def connected_labels(edges: DataFrame) -> DataFrame:
     """Component label (smallest node) for every node of an undirected edge list ``(u, v)``.
 
     Node ids are strings compared in byte order. Alternates large-star and
-    small-star until the edge set stops changing; then every edge joins a
-    node to its component's smallest node.
+    small-star until every component is a star; then every edge joins a node
+    to its component's smallest node.
     """
     e = cut_lineage(edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v")).distinct())
-    while True:
-        nxt = cut_lineage(_small_star(_large_star(e)).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
+    while not _is_stars(e):
+        e = cut_lineage(_small_star(_large_star(e)).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     # After convergence each component is a star around its smallest node.
     return e.select(F.col("v").alias("node"), F.col("u").alias("label")).unionByName(
         e.select(F.col("u").alias("node"), F.col("u").alias("label"))

@@ -115,3 +115,26 @@ def test_clusters_are_transitive(spark):
     got = {r["member"]: (r["cluster"], r["size"]) for r in identity_clusters(members).collect()}
     assert got["o:1"] == ("l:9", 4) and got["o:3"] == ("l:9", 4)
     assert got["o:4"] == ("o:4", 1) and got["o:5"] == ("o:5", 1)
+
+
+def test_clusters_match_union_find(spark):
+    rng = random.Random(7)
+    rows = [(f"m{i:03d}", rng.choice([None, rng.randint(1, 60)]), rng.choice([None, f"e{rng.randint(1, 60)}"])) for i in range(200)]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for m, n, e in rows:
+        for k in (f"n{n}" if n else None, f"e{e}" if e else None):
+            if k:
+                parent[find(m)] = find(k)
+    groups = {}
+    for m, _, _ in rows:
+        groups.setdefault(find(m), []).append(m)
+    want = {m: (min(g), len(g)) for g in groups.values() for m in g}
+    members = spark.createDataFrame(rows, "member string, nif_key long, email_key string")
+    got = {r["member"]: (r["cluster"], r["size"]) for r in identity_clusters(members).collect()}
+    assert got == want
