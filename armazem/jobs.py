@@ -423,10 +423,9 @@ def initial_backfill(spark: SparkSession, folder: str) -> DataFrame:
     st = Stages(spark, folder)
     lines = st.src.vendas_loja.where(F.col("linha") > 1).select("ficheiro", "linha").distinct().count()
     loaded = Stages(spark, folder, cutoff="2024-01-01").online_facts().facts
-    empty_fact = loaded.where(F.lit(False))
     rows = [
-        ("empty", lines if empty_fact.limit(1).count() == 0 else 0),
-        ("loaded", lines if loaded.limit(1).count() == 0 else 0),
+        ("empty", lines if I.needs_backfill(None) else 0),
+        ("loaded", lines if I.needs_backfill(loaded) else 0),
     ]
     return spark.createDataFrame(rows, "state string, store_lines long")
 

@@ -128,7 +128,7 @@ def resolve_online_identity(rows: DataFrame, registry: DataFrame | None = None,
     # parent's root if it has one, else the parent's parent.
     while True:
         pending = state.where(F.col("_parent").isNotNull())
-        if pending.limit(1).count() == 0:
+        if pending.isEmpty():
             break
         target = state.select(
             F.col("_ord").alias("_t"), F.col("_parent").alias("_tp"),
@@ -184,7 +184,7 @@ def resolve_store_identity(rows: DataFrame, registry: DataFrame | None = None, h
     undecided = cut_lineage(j.where(F.col("s_nif").isNull() & F.col("s_email").isNull()).select("_ord", "nif_key", "email_key"))
 
     creators: DataFrame | None = None
-    while undecided.limit(1).count() > 0:
+    while not undecided.isEmpty():
         first_nif = undecided.where(F.col("nif_key").isNotNull()).groupBy("nif_key").agg(F.min("_ord").alias("_mn"))
         first_email = undecided.where(F.col("email_key").isNotNull()).groupBy("email_key").agg(F.min("_ord").alias("_me"))
         c = undecided.join(first_nif, "nif_key", "left").join(first_email, "email_key", "left")
@@ -201,7 +201,7 @@ def resolve_store_identity(rows: DataFrame, registry: DataFrame | None = None, h
         undecided = cut_lineage(rest)
 
     if creators is None:
-        creators = base.limit(0)
+        creators = base.where(F.lit(False))
     numbered = number_rows(creators, ["_ord"], "_csk", high_water)
     numbered = cut_lineage(numbered)
     new_count = numbered.count()
@@ -261,11 +261,10 @@ def _is_stars(edges: DataFrame) -> bool:
     That holds when no node is both a centre and a leaf and every leaf has a
     single centre; it is the fixed point of the star rounds.
     """
-    two_centres = edges.groupBy("v").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).limit(1).count()
-    if two_centres:
+    two_centres = edges.groupBy("v").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    if not two_centres.isEmpty():
         return False
-    centre_leaf = edges.select("u").join(edges.select(F.col("v").alias("u")), "u", "left_semi").limit(1).count()
-    return centre_leaf == 0
+    return edges.select("u").join(edges.select(F.col("v").alias("u")), "u", "left_semi").isEmpty()
 
 
 def connected_labels(edges: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ def high_watermark(fact: DataFrame | None, date_col: str = "data", where: Column
     return value if value is not None else FLOOR_DATE
 
 
+def needs_backfill(fact: DataFrame | None) -> bool:
+    """Store history is loaded only while the sales fact is missing or empty."""
+    return fact is None or fact.isEmpty()
+
+
 def in_window(c: Column, mark: str | dt.date, cutoff: str | dt.date) -> Column:
     """mark < c < cutoff, both bounds excluded."""
     return (c > F.lit(as_date(mark))) & (c < F.lit(as_date(cutoff)))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions.dates import parse_event_date
-from armazem.operators.incremental import as_date, high_watermark, reviews_delta, sales_delta
+from armazem.operators.incremental import as_date, high_watermark, needs_backfill, reviews_delta, sales_delta
 from armazem.operators.merge import new_rows
 from armazem.operators.quality import constraint_flags
 from armazem.plans import customers as C
@@ -101,7 +101,7 @@ def plan_cycle(
     gaz = src.concelhos
 
     tfvendas = stored["tfvendas"]
-    initial = tfvendas.limit(1).count() == 0
+    initial = needs_backfill(tfvendas)
     with_store = initial and "store" in paths
     online_mark = high_watermark(tfvendas, "data", F.col("fonte_id") == V.ONLINE)
     review_mark = high_watermark(stored["tfreviews"], "data")
@@ -109,7 +109,7 @@ def plan_cycle(
     # Customers: stored online ids keep their SK; new ones are resolved.
     known = xwalk_stored.where(F.col("source") == "online")
     online = C.build_online_customers(
-        src.clientes, gaz, registry, hw0, known if known.limit(1).count() > 0 else None
+        src.clientes, gaz, registry, hw0, known if not known.isEmpty() else None
     )
     registry1, hw1 = online.resolution.registry, online.resolution.high_water
     dim_c_online = cut_lineage(new_rows(online.dimension, stored["dimcliente"], "cliente_id"))

@@ -123,7 +123,7 @@ def normalize_store_headers(lines: DataFrame) -> DataFrame:
 def _header_map(lines: DataFrame, check_unique: bool = True) -> DataFrame:
     heads = export_headers(lines)
     if check_unique:
-        dup = heads.groupBy("ficheiro", "name").count().where(F.col("count") > 1).limit(1).collect()
+        dup = heads.groupBy("ficheiro", "name").count().where(F.col("count") > 1).take(1)
         if dup:
             raise ValueError(
                 f"store export {dup[0]['ficheiro']} has two header cells that normalise to {dup[0]['name']!r}"

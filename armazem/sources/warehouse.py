@@ -138,7 +138,7 @@ class Warehouse:
 
     def _published(self, df: DataFrame, runs: list[str] | None = None) -> DataFrame:
         runs = self.published_runs() if runs is None else runs
-        return df.where(F.col("run_id").isin(runs)) if runs else df.limit(0)
+        return df.where(F.col("run_id").isin(runs)) if runs else df.where(F.lit(False))
 
     def read(self, table: str, runs: list[str] | None = None) -> DataFrame:
         """Published rows of a warehouse table (empty when the table is missing).
@@ -165,7 +165,7 @@ class Warehouse:
         runs = self._read(f"{self.root}/runs", RUNS)
         with_snap = df.select("run_id").distinct().join(runs, "run_id")
         row = with_snap.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").first()
-        return (df.where(F.col("run_id") == row["run_id"]) if row else df.limit(0)).drop("run_id")
+        return (df.where(F.col("run_id") == row["run_id"]) if row else df.where(F.lit(False))).drop("run_id")
 
     def read_registry(self) -> DataFrame:
         """The registry snapshot of the latest published run that saved one (empty if none)."""
