@@ -1,7 +1,7 @@
 """Incremental extraction: high-water marks, date windows and child deltas.
 
 Window bounds are literals, so Catalyst pushes them into the Parquet scan.
-The driver only ever sees scalar marks.
+The Spark driver only ever sees scalar marks.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Star rating from review text: a Spark ML regression over hashed term features.
 
 Features are the presence of cleaned review tokens (hashed, so the
-vocabulary never passes through the driver) plus the lexicon sentiment
+vocabulary never passes through the Spark driver) plus the lexicon sentiment
 score; a ridge penalty keeps the many sparse term weights small. A linear regression is trained on labelled reviews before a split
 date; predictions are rounded and clipped to 1..5. The fitted pipeline is
 saved together with the date range it was trained on.

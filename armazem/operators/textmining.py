@@ -60,7 +60,7 @@ def lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column, Column]:
     """Map literals word -> polarity, word -> intensity and word -> negator flag.
 
     The lexicon is a fixed reference table; its size is checked before it is
-    brought to the driver and inlined into the plan.
+    brought to the Spark driver and inlined into the plan.
     """
     rows = lexicon.limit(LEXICON_ROW_LIMIT + 1).collect()
     if len(rows) > LEXICON_ROW_LIMIT:
