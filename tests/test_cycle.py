@@ -109,3 +109,19 @@ def test_district_history_updates_and_is_idempotent(spark, src, loaded):
     n = hist.count()
     load_district_history(spark, src.mudancas_distrito, src.concelhos, wh.root)
     assert wh.read("dimclientehistorico").count() == n
+
+
+def test_odd_tables_load_cleanly(spark, data_dir):
+    odd = Sources(spark, os.path.join(data_dir, "odd"))
+    root = new_folder(spark, "test-odd")
+    load_cycle(spark, odd, root, "2026-01-01")
+    wh = Warehouse(spark, root)
+    tables = {t: wh.read(t) for t in TABLES}
+    for t, df in tables.items():
+        assert df.where(F.greatest(*[F.col(c).isNull() for c in df.columns])).count() == 0, t
+        assert df.groupBy(*PRIMARY_KEYS[t]).count().where("count > 1").count() == 0, t
+    for fact, fks in FOREIGN_KEYS.items():
+        for col, (dim, key) in fks.items():
+            assert tables[fact].join(tables[dim].select(F.col(key).alias(col)), col, "left_anti").count() == 0, (fact, col)
+    q = wh.read_quarantine()
+    assert q.groupBy("entity", "source_key").count().where("count > 1").count() == 0
