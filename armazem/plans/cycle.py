@@ -153,12 +153,12 @@ def plan_cycle(
     if with_store:
         loaded["produto_loja"] = dim_p.join(prod_online.select("produto_id"), "produto_id", "left_anti")
 
-    zones_new = cut_lineage(dim_zone(districts, stored["dimzona"]))
+    zones_new = dim_zone(districts, stored["dimzona"])
     zones_all = stored["dimzona"].unionByName(zones_new)
 
     # Online sales in the window (an empty window when the path is off).
     headers = sales_delta(src.vendas, online_mark, cutoff if "online" in paths else online_mark)
-    stubs = cut_lineage(C.stub_unknown_customers(headers, xwalk, hw2))
+    stubs = C.stub_unknown_customers(headers, xwalk, hw2)
     hw3 = hw2 + stubs.count()
     keys = V.customer_keys(xwalk, stubs)
     cz = V.customer_zones(src.clientes, gaz, zones_all)

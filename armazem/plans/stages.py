@@ -91,11 +91,11 @@ class Stages:
             self.online.rows.select("distrito", F.col("_ord").alias("_order")),
             self.store_customers.lines.select("distrito", F.col("_ord").alias("_order")),
         ]
-        return cut_lineage(dim_zone(districts))
+        return dim_zone(districts)
 
     @cached_property
     def online_zones(self) -> DataFrame:
-        return cut_lineage(dim_zone([self.online.rows.select("distrito", F.col("_ord").alias("_order"))]))
+        return dim_zone([self.online.rows.select("distrito", F.col("_ord").alias("_order"))])
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -119,7 +119,7 @@ class Stages:
     @cached_property
     def stubs(self) -> DataFrame:
         online_x = C.online_crosswalk(self.online.rows)
-        return cut_lineage(C.stub_unknown_customers(self.src.vendas, online_x, self.online.resolution.high_water))
+        return C.stub_unknown_customers(self.src.vendas, online_x, self.online.resolution.high_water)
 
     def online_facts(self, products: DataFrame | None = None) -> V.OnlineFacts:
         keys = V.customer_keys(C.online_crosswalk(self.online.rows), self.stubs)
