@@ -54,8 +54,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``SLICE_BYTES`` of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about ``most`` bytes of text, or one longer text."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -63,7 +63,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         at = 0
         while at < batch.num_rows:
             before = sizes[at - 1] if at else 0
-            to = min(at + SLICE_ROWS, max(at + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right"))))
+            to = min(at + SLICE_ROWS, max(at + 1, int(np.searchsorted(sizes, before + most, side="right"))))
             yield batch.slice(at, to - at)
             at = to
 

@@ -6,8 +6,8 @@
 2. Representatives that agree in all four MinHashes of one of 32 bands share a
    bucket. A pair at similarity 0.8 misses every bucket with probability 5e-8.
 3. Only groups are asked for, so a bucket does not need all of its pairs. Each
-   member is compared with a few hubs of its bucket. Rounds go on while they
-   connect more documents. Then every pair of one bucket that is still in two
+   member is compared with up to four hubs of its bucket, which joins nearly all
+   that belongs together. Then every pair of one bucket that is still in two
    groups is compared, so no link between groups is lost.
 4. A compared pair is read in batches of 16 MinHashes. After each, the pair goes as
    soon as the posterior probability that its similarity reaches the threshold is
@@ -160,38 +160,22 @@ def near_duplicates(
         likely = _ends(pairs, heads, "signature", "sig").mapInArrow(_likely(percent / 100, miss), "u bigint, v bigint")
         return cut_lineage(_ends(likely, sets, "shingles", "set").mapInArrow(_similar(percent), "u bigint, v bigint"))
 
-    twin = same.where("id != first").select(F.col("first").alias("u"), F.col("id").alias("v"))
-    links, labels = None, members.select("id", "bucket", F.col("id").alias("label"))
-    while True:
-        mixed = labels.groupBy("bucket").agg(
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-            F.array_distinct(
-                F.array(
-                    F.min("id"),
-                    F.max("id"),
-                    F.min(F.col("id").bitwiseXOR(F.lit(ORDER_MASK))).bitwiseXOR(F.lit(ORDER_MASK)),
-                    F.max(F.col("id").bitwiseXOR(F.lit(ORDER_MASK))).bitwiseXOR(F.lit(ORDER_MASK)),
-                )
-            ).alias("hubs"),
-        )
-        open_buckets = labels.join(mixed.where("low != high").select("bucket", "hubs"), "bucket")
-        found = confirmed(open_buckets.select(F.explode("hubs").alias("u"), F.col("id").alias("v")))
-        more = links is None or not found.join(links, ["u", "v"], "left_anti").isEmpty()
-        links = found if links is None else links.unionByName(found).distinct()
-        groups = connected_labels(links)
-        labels = cut_lineage(
-            members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "bucket", F.coalesce("label", "id").alias("label"))
-        )
-        if not more:
-            break
-    apart = labels.join(labels.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket"), "bucket")
+    key = F.col("id").bitwiseXOR(F.lit(ORDER_MASK))
+    hubs = F.array(F.min("id"), F.max("id"), F.min(key).bitwiseXOR(F.lit(ORDER_MASK)), F.max(key).bitwiseXOR(F.lit(ORDER_MASK)))
+    stars = members.join(members.groupBy("bucket").agg(F.array_distinct(hubs).alias("hubs")), "bucket")
+    links = confirmed(stars.select(F.explode("hubs").alias("u"), F.col("id").alias("v")))
+    groups = connected_labels(links).withColumnRenamed("node", "id")
+    labels = members.join(groups, "id", "left").select("id", "bucket", F.coalesce("label", "id").alias("label"))
+    mixed = labels.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
+    apart = cut_lineage(labels.join(mixed, "bucket"))
     other = apart.select("bucket", F.col("id").alias("v"), F.col("label").alias("other"))
     rest = confirmed(apart.join(other, "bucket").where("label < other").select(F.col("id").alias("u"), "v"))
-    groups = connected_labels(links.unionByName(rest).unionByName(twin)).select(F.col("node").alias("id"), F.col("label").alias("component_id"))
-    return signed.select("id", "n_shingles").join(groups, "id", "left").select(
+    groups = connected_labels(links.unionByName(rest)).select(F.col("node").alias("first"), F.col("label").alias("component_id"))
+    groups = firsts.join(groups, "first", "left").select("set_a", "set_b", F.coalesce("component_id", "first").alias("component_id"))
+    own = F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.col("component_id"))
+    return signed.select("id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left").select(
         F.col("id").alias(id_column),
         "n_shingles",
-        F.coalesce("component_id", "id").alias("component_id"),
-        (F.col("component_id").isNull() | (F.col("component_id") == F.col("id"))).alias("kept"),
+        F.coalesce(own, "id").alias("component_id"),
+        F.coalesce(own == F.col("id"), F.lit(True)).alias("kept"),
     )
