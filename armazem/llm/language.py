@@ -19,7 +19,8 @@ from armazem.llm import flat
 
 CHUNK = 1 << 13
 #: Short matches tell languages apart in short texts.
-PARAMETERS = {"level": 5, "min_match": 3, "write_checksum": False, "write_content_size": False, "write_dict_id": False}
+LEVEL = 5
+PARAMETERS = {"min_match": 3, "write_checksum": False, "write_content_size": False, "write_dict_id": False}
 #: Bounds of the sample that dictionaries are cut from, per language.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 300, 350
 
@@ -27,7 +28,7 @@ SAMPLE_TEXTS, SAMPLE_CHARACTERS = 300, 350
 def _classify(dictionaries: dict[str, bytes], margin: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = sorted(dictionaries)
-        parameters = zstandard.ZstdCompressionParameters.from_level(**PARAMETERS)
+        parameters = zstandard.ZstdCompressionParameters.from_level(LEVEL, **PARAMETERS)
         coders = []
         for name in names:
             raw = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)

@@ -102,7 +102,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     train = hashing.transform(
         _grams(known.unionByName(plain.where(F.pmod(F.xxhash64("words"), F.lit(2)) == 0)).select(label.cast("double").alias("label"), "words"))
     )
-    model = LogisticRegression(family="multinomial", maxIter=40, regParam=0.001, standardization=False).fit(cut_lineage(train.select("label", "features")))
+    model = LogisticRegression(family="multinomial", maxIter=40, regParam=0.001, standardization=False).fit(cut_lineage(train.select("label", "features").coalesce(4)))
     score = 1 - vector_to_array("probability")[0]
     held_out = model.transform(hashing.transform(_grams(plain.where(F.pmod(F.xxhash64("words"), F.lit(2)) == 1).select("words"))))
     limit = held_out.select(F.percentile_approx(score, 1 - FALSE_ALARMS, 10_000)).first()[0] or 0.0

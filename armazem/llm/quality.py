@@ -23,6 +23,7 @@ from armazem.session import cut_lineage
 FEATURES = 1 << 17
 #: Bound of the labelled sample that the classifier is fitted on.
 SAMPLE_DOCUMENTS = 20_000
+TRAINING_PARTITIONS = 12
 #: Site tables up to this many rows are broadcast; larger ones are joined by shuffle.
 BROADCAST_SITES = 100_000
 
@@ -65,7 +66,7 @@ def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: st
     share = min(1.0, SAMPLE_DOCUMENTS / max(rows.count(), 1))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
-    train = cut_lineage(hashing.transform(_features(chosen)).select("label", "features"))
+    train = cut_lineage(hashing.transform(_features(chosen)).select("label", "features").coalesce(TRAINING_PARTITIONS))
     model = LogisticRegression(maxIter=50, regParam=0.0003, standardization=False, aggregationDepth=2).fit(train)
     return QualityModel(PipelineModel([hashing, model]))
 
