@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TIME = r"[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]" + _TIME + r")?$"
-_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]" + _TIME + r")?\z"
+_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -9,7 +9,7 @@ from armazem.functions.text import strip
 
 # A decimal number as text: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent. NaN and infinities are excluded.
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 MONEY = "decimal(19,2)"
 
@@ -21,7 +21,11 @@ def _c(c: Column | str) -> Column:
 def to_whole(c: Column | str) -> Column:
     """Text read as a decimal number and truncated toward zero; null when not a number."""
     s = strip(_c(c))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,6)").try_cast("bigint"))
+    digits = F.regexp_extract(s, r"^[+-]?[0-9]*", 0)
+    whole = F.when(digits.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
+    scaled = s.try_cast("decimal(38,18)")
+    scaled = F.when(scaled < 0, F.ceil(scaled)).otherwise(F.floor(scaled)).try_cast("bigint")
+    return F.when(s.rlike(NUMBER_PATTERN), F.when(s.rlike("[eE]"), scaled).otherwise(whole))
 
 
 def coerce_whole(c: Column | str, default: int = 0) -> Column:
@@ -32,7 +36,9 @@ def coerce_whole(c: Column | str, default: int = 0) -> Column:
 def to_money(c: Column | str) -> Column:
     """Text read as an exact decimal and rounded half to even to cents; null if not a number."""
     s = strip(_c(c))
-    dec = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,10)"))
+    # Digits past the 18th only matter as "more than nothing"; a last 1 says so without rounding up.
+    exact = F.regexp_replace(s, r"(\.[0-9]{17})[0-9]*[1-9][0-9]*$", "$11")
+    dec = F.when(s.rlike(NUMBER_PATTERN), exact.try_cast("decimal(38,18)"))
     return F.bround(dec, 2).cast(MONEY)
 
 

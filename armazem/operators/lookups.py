@@ -1,8 +1,7 @@
 """Gazetteer and dimension lookups.
 
-The gazetteer (district, municipality, priority) is a small fixed reference
-table, broadcast after its size is checked; customers and facts keep their
-own partitioning.
+The gazetteer (district, municipality, priority) is a reference table of any
+size: Spark picks the join from what it measures.
 """
 
 from __future__ import annotations
@@ -17,19 +16,14 @@ UNKNOWN_DISTRICT = "Desconhecido"
 
 def gazetteer_districts(gazetteer: DataFrame) -> DataFrame:
     """Case-insensitive district names: (_dkey lower-case, _dname gazetteer spelling)."""
-    return F.broadcast(
-        gazetteer.select(F.lower("distrito").alias("_dkey"), F.col("distrito").alias("_dname"))
-        .groupBy("_dkey")
-        .agg(F.min("_dname").alias("_dname"))
-    )
+    names = gazetteer.select(F.lower("distrito").alias("_dkey"), F.col("distrito").alias("_dname"))
+    return names.groupBy("_dkey").agg(F.min("_dname").alias("_dname"))
 
 
 def gazetteer_municipalities(gazetteer: DataFrame) -> DataFrame:
     """Municipality -> district; one listed under two districts takes the higher priority."""
-    return F.broadcast(
-        gazetteer.groupBy(F.col("concelho").alias("_mkey")).agg(
-            F.max_by("distrito", F.struct("prioridade", "distrito")).alias("_mname")
-        )
+    return gazetteer.groupBy(F.col("concelho").alias("_mkey")).agg(
+        F.max_by("distrito", F.struct("prioridade", "distrito")).alias("_mname")
     )
 
 

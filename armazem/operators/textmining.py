@@ -32,7 +32,7 @@ def token_positions(df: DataFrame, id_col: str = "_id", text_col: str = "review"
 
 def content_tokens(df: DataFrame, stopwords: DataFrame, id_col: str = "_id", text_col: str = "review") -> DataFrame:
     """Token occurrences that are not stop words and have at least three characters."""
-    stop = F.broadcast(stopwords.select(F.col("word").alias("token")).distinct())
+    stop = stopwords.select(F.col("word").alias("token")).distinct()
     toks = token_positions(df, id_col, text_col).where(F.length("token") >= MIN_TOKEN_LENGTH)
     return toks.join(stop, "token", "left_anti").select(id_col, "pos", "token")
 
@@ -53,18 +53,12 @@ def top_terms(df: DataFrame, stopwords: DataFrame, n: int = 3, id_col: str = "_i
     )
 
 
-LEXICON_ROW_LIMIT = 100_000
-
-
 def lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column, Column]:
     """Map literals word -> polarity, word -> intensity and word -> negator flag.
 
-    The lexicon is a fixed reference table; its size is checked before it is
-    brought to the Spark driver and inlined into the plan.
+    The lexicon is a fixed list of a few dozen words, inlined into the plan.
     """
-    rows = lexicon.limit(LEXICON_ROW_LIMIT + 1).collect()
-    if len(rows) > LEXICON_ROW_LIMIT:
-        raise ValueError("sentiment lexicon is too large to inline")
+    rows = lexicon.collect()
 
     def as_map(pairs, value_type):
         if not pairs:

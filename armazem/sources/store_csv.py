@@ -36,9 +36,11 @@ NULL_TOKENS = (
 
 def _field_pattern(sep: str) -> str:
     # Every field is matched together with the separator before it (the line
-    # gets one prepended), so no match is empty and no field is skipped.
+    # gets one prepended), so no match is empty and no field is skipped. Only a
+    # field that starts with a quote is a quoted one. Possessive groups keep the
+    # matcher from recursing, so a cell may have any length.
     s = "\\" + sep
-    return rf'{s}("(?:[^"]|"")*"|[^{s}"]*)'
+    return rf'{s}("(?:[^"]++|"")*+"[^{s}]*+|[^{s}]*+)'
 
 
 def split_fields(line: Column, sep: Column) -> Column:
@@ -63,15 +65,15 @@ def normalize_name(name: str) -> str:
     return bare.replace(" ", "_").replace("-", "_").replace(".", "")
 
 
-def _decomposition_table() -> tuple[str, str]:
-    """Characters whose NFKD form without combining marks is one other character, and those characters.
+def _decomposition_table() -> tuple[str, str, dict[str, str]]:
+    """Characters whose NFKD form without combining marks differs, and those forms.
 
-    Built from the Unicode database for the Basic Multilingual Plane;
-    combining marks themselves come last and map to nothing (deleted by
-    ``translate``). Characters that decompose into several characters are
-    left as they are.
+    Built from the Unicode database for the Basic Multilingual Plane. The first
+    two texts pair characters with their one-letter forms; combining marks come
+    last and map to nothing (deleted by ``translate``). The mapping holds the
+    characters that become several, such as ligatures.
     """
-    source, target, marks = [], [], []
+    source, target, marks, several = [], [], [], {}
     for cp in range(0x80, 0x10000):
         ch = chr(cp)
         if 0xD800 <= cp <= 0xDFFF:
@@ -83,16 +85,21 @@ def _decomposition_table() -> tuple[str, str]:
         if len(base) == 1 and base != ch:
             source.append(ch)
             target.append(base)
-    return "".join(source + marks), "".join(target)
+        elif len(base) > 1:
+            several[ch] = base
+    return "".join(source + marks), "".join(target), several
 
 
-_DECOMPOSE_FROM, _DECOMPOSE_TO = _decomposition_table()
+_DECOMPOSE_FROM, _DECOMPOSE_TO, _SEVERAL = _decomposition_table()
+_SEVERAL_TEXT = "\x01".join(f"{ch}\x02{base}" for ch, base in _SEVERAL.items())
 
 
 def normalize_name_column(c: Column) -> Column:
     """:func:`normalize_name` as a Spark expression (strip, lower, drop accents, '_' for ' ' and '-', no '.')."""
     bare = F.translate(F.lower(strip(c)), _DECOMPOSE_FROM, _DECOMPOSE_TO)
-    return F.translate(bare, " -.", "__")
+    letters = F.str_to_map(F.lit(_SEVERAL_TEXT), F.lit("\x01"), F.lit("\x02"))
+    spelled = F.array_join(F.transform(F.split(bare, ""), lambda ch: F.coalesce(F.try_element_at(letters, ch), ch)), "")
+    return F.translate(F.when(bare.rlike(r"[^\x00-\x7F]"), spelled).otherwise(bare), " -.", "__")
 
 
 def export_headers(lines: DataFrame) -> DataFrame:

@@ -52,24 +52,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "palavras_vazias": _schema(("word", S)),
 }
 
-# Reference tables that do not grow with the data; they may be broadcast
-# once their row count is confirmed under this bound.
-REFERENCE_ROW_LIMIT = 100_000
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One source table from ``folder/name.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def bounded(df: DataFrame, limit: int = REFERENCE_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` after checking that it has at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"reference table has more than {limit} rows; refusing to broadcast it")
-    return F.broadcast(df)
-
-
 class Sources:
     """Lazy handle on the source tables of one load."""
 
@@ -110,18 +97,18 @@ class Sources:
 
     @cached_property
     def concelhos(self) -> DataFrame:
-        """Gazetteer, broadcast-ready: fixed size, checked once."""
-        return bounded(self.table("concelhos"))
+        """Gazetteer."""
+        return self.table("concelhos")
 
     @cached_property
     def lexico(self) -> DataFrame:
-        """Sentiment lexicon, broadcast-ready: fixed size, checked once."""
-        return bounded(self.table("lexico"))
+        """Sentiment lexicon."""
+        return self.table("lexico")
 
     @cached_property
     def palavras_vazias(self) -> DataFrame:
-        """Stop words, broadcast-ready: fixed size, checked once."""
-        return bounded(self.table("palavras_vazias"))
+        """Stop words."""
+        return self.table("palavras_vazias")
 
 
 def read_relational(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from armazem.functions.dates import calendar_columns, parse_birth_date, parse_event_date
@@ -14,7 +15,8 @@ from armazem.functions.numbers import coerce_whole, to_money
 from armazem.functions.text import clean_text, compose_name, email_key
 from armazem.operators.lookups import repair_district
 from armazem.operators.merge import keep_first, survivorship
-from armazem.sources.store_csv import normalize_name
+from armazem.sources.store_csv import normalize_name, normalize_name_column, split_fields
+from armazem.sources.warehouse import Warehouse
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -29,7 +31,7 @@ def test_header_names():
 
 
 def test_coerce_whole(spark):
-    cases = {"4.7": 4, "x": 0, "-1": -1, " 4 ": 4, "cinco": 0, "4 estrelas": 0, "123456789.0": 123456789, None: 0, "": 0, "NaN": 0, "1e3": 1000}
+    cases = {"4.7": 4, "x": 0, "-1": -1, " 4 ": 4, "cinco": 0, "4 estrelas": 0, "123456789.0": 123456789, None: 0, "": 0, "NaN": 0, "1e3": 1000, "4.9999999": 4, "-4.99999999999999999999": -4, ".9": 0}
     for raw, want in cases.items():
         assert _one(spark, coerce_whole, raw) == want, raw
 
@@ -37,13 +39,16 @@ def test_coerce_whole(spark):
 def test_money_rounds_half_even(spark):
     assert _one(spark, to_money, "1.015") == Decimal("1.02")
     assert _one(spark, to_money, "1.025") == Decimal("1.02")
+    assert _one(spark, to_money, "1.01499999999999") == Decimal("1.01")
+    assert _one(spark, to_money, "9.9949999999999992") == Decimal("9.99")
+    assert _one(spark, to_money, "1.01499999999999999999999") == Decimal("1.01")
     assert _one(spark, to_money, "abc") is None
 
 
 def test_event_dates(spark):
     cases = {
         "2024-03-04": dt.date(2024, 3, 4), "04-03-2024": dt.date(2024, 3, 4), "4/3/2024": dt.date(2024, 3, 4),
-        "2022-01-02T12:43:00": dt.date(2022, 1, 2), "2023-02-30": None, "31-02-2023": None, "ontem": None, "": None, None: None,
+        "2022-01-02T12:43:00": dt.date(2022, 1, 2), "2023-02-30": None, "31-02-2023": None, "ontem": None, "": None, None: None, "2024-03-04\n": None,
     }
     for raw, want in cases.items():
         assert _one(spark, parse_event_date, raw) == want, raw
@@ -79,6 +84,10 @@ def test_list_literals(spark):
         "[\"it's\", 'b']": ["it's", "b"],
         None: [],
         "[]": [],
+        r"['\u00e9', 'C:\\nova', 'a\rb', '\x41\q']": ["é", "C:\\nova", "a\rb", "A\\q"],
+        "[12345678.5, 0.0005, 1.0, .5, 1e3]": ["12345678.5", "0.0005", "1.0", "0.5", "1000.0"],
+        "[007]": [],
+        "[0, 10]": ["0", "10"],
     }
     for raw, want in cases.items():
         assert _one(spark, parse_list, raw) == want, raw
@@ -146,3 +155,32 @@ def test_basket_grain(spark):
     line = {(r["produto_id"], r["quantidade"]) for r in fact_sales_online(headers, lines, keys, prods, zones).facts.collect()}
     basket = {(r["produto_id"], r["quantidade"]) for r in fact_sales_online(headers, lines, keys, prods, zones, "basket").facts.collect()}
     assert line == {(7, 2), (9, 1)} and basket == {(7, 3)}
+
+
+def test_long_cells_and_lists(spark):
+    long_list = "[" + ", ".join(["'x'"] * 100_000) + "]"
+    assert len(_one(spark, parse_list, long_list)) == 100_000
+    assert _one(spark, parse_list, "['" + "y" * 100_000 + "']") == ["y" * 100_000]
+    line = 'TV 32" LED;"' + 'a""b;' * 20_000 + '";;"";end'
+    cells = spark.createDataFrame([(line,)], "v string").select(split_fields(F.col("v"), F.lit(";")).alias("r")).first()["r"]
+    assert cells == ['TV 32" LED', 'a"b;' * 20_000, "", "", "end"]
+
+
+def test_headers_with_ligatures(spark):
+    for raw in (" Oﬁcina-Ⅷ ", "N.I.F.", "Último Nome"):
+        assert _one(spark, normalize_name_column, raw) == normalize_name(raw)
+
+
+def test_large_gazetteer(spark):
+    filler = spark.range(100_001).select(F.concat(F.lit("d"), "id").alias("distrito"), F.concat(F.lit("c"), "id").alias("concelho"), F.lit(1).alias("prioridade"))
+    rows = spark.createDataFrame([(1, "D7 ", None), (2, None, "c100000")], "i int, distrito string, concelho string")
+    got = {r["i"]: r["distrito_reparado"] for r in repair_district(rows, filler).collect()}
+    assert got == {1: "d7", 2: "d100000"}
+
+
+def test_unreadable_warehouse_is_an_error(spark, tmp_path):
+    assert Warehouse(spark, str(tmp_path)).latest_run() is None
+    (tmp_path / "runs").mkdir()
+    (tmp_path / "runs" / "part-0.parquet").write_text("made-up damaged file")
+    with pytest.raises(Exception):
+        Warehouse(spark, str(tmp_path)).latest_run()
