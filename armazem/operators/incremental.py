@@ -73,7 +73,7 @@ def late_entries(df: DataFrame, entry_order: str, date_col: str) -> DataFrame:
     buckets = dense.groupBy("_bucket").agg(F.max(date_col).alias("_bmax"))
     across = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("_bucket", F.max("_bmax").over(across).alias("_prior_buckets"))
-    joined = dense.join(F.broadcast(buckets), "_bucket", "left")
+    joined = dense.join(buckets, "_bucket", "left")
     prior = F.greatest("_prior_in", "_prior_buckets")
     out = joined.withColumn("prior_max", prior).where(F.col(date_col) < F.col("prior_max"))
     return out.withColumn("lag_days", F.datediff("prior_max", date_col).cast("int")).drop(

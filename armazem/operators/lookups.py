@@ -42,8 +42,3 @@ def repair_district(
     with_m = with_d.withColumn("_mkey", F.col(municipality)).join(gazetteer_municipalities(gazetteer), "_mkey", "left")
     fb: Column = F.lit(fallback).cast("string")
     return with_m.withColumn(out, F.coalesce("_dname", "_mname", fb)).drop("_dkey", "_dname", "_mkey", "_mname")
-
-
-def flag_match(dim: DataFrame, key: str, flag: str = "found") -> DataFrame:
-    """Dimension keys with a true flag column, for a left join that marks matches."""
-    return dim.select(key).distinct().withColumn(flag, F.lit(True))
