@@ -37,7 +37,7 @@ from armazem.plans import reports as REP
 from armazem.plans import sales as V
 from armazem.plans.conformed import calendar_rows
 from armazem.plans.cycle import Interrupted, load_cycle
-from armazem.plans.history import dedupe_changes, load_district_history
+from armazem.plans.history import dedupe_changes, district_history, load_district_history
 from armazem.plans.stages import DEFAULT_CUTOFF, Stages
 from armazem.session import cut_lineage, new_folder
 from armazem.sources import store_csv
@@ -610,6 +610,31 @@ def report_product_drill_across(spark: SparkSession, folder: str) -> DataFrame:
     return REP.report_product_drill_across(wh.read("tfvendas"), wh.read("tfreviews"), wh.read("dimproduto"))
 
 
+def report_customer_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers who buy again within 90 days of their first sale, per district and channel."""
+    wh = initial_warehouse(spark, folder)
+    return REP.report_customer_repeat_rate(wh.read("tfvendas"), wh.read("dimzona"))
+
+
+def report_review_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product category, the share of units whose buyer later reviewed the product."""
+    wh = initial_warehouse(spark, folder)
+    return REP.report_review_coverage(wh.read("tfvendas"), wh.read("tfreviews"), wh.read("dimproduto"))
+
+
+def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What every customer buys and how their reviews feel."""
+    wh = initial_warehouse(spark, folder)
+    return REP.customer_profile(*[wh.read(t) for t in ("dimcliente", "tfvendas", "tfreviews", "dimproduto", "dimfeedback")])
+
+
+def report_sales_by_past_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by customers' district at the time of sale against their district now."""
+    wh, src = initial_warehouse(spark, folder), Sources(spark, folder)
+    lived = district_history(src.mudancas_distrito, src.concelhos, wh.read_crosswalk())
+    return REP.report_sales_by_past_district(wh.read("tfvendas"), wh.read("dimcliente"), lived)
+
+
 # -- sketches, similarity and learning ------------------------------------------
 def approx_customers_per_district(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per district over all loaded sales."""

@@ -166,10 +166,9 @@ def triage_store_customers(lines_with_sk: DataFrame, online_high_water: int) ->
     return golden.select("sk", action.alias("action"), "nome", "email", "data_nascimento", "nif", "genero", "distrito")
 
 
-def dim_customer_store(triage: DataFrame, online_high_water: int) -> tuple[DataFrame, DataFrame]:
-    """(new complete customers as dimension rows, new incomplete customers with reason)."""
-    new_keep = triage.where((F.col("action") == KEEP) & (F.col("sk") > F.lit(online_high_water)))
-    dim = new_keep.select(
+def kept_store_customers(triage: DataFrame) -> DataFrame:
+    """Every store customer with a complete record as a dimension row, known online or not."""
+    return triage.where(F.col("action") == KEEP).select(
         F.col("sk").alias("cliente_id"),
         "nome",
         F.coalesce("email", F.lit(DEFAULT_EMAIL)).alias("email"),
@@ -178,6 +177,11 @@ def dim_customer_store(triage: DataFrame, online_high_water: int) -> tuple[DataF
         "genero",
         "distrito",
     )
+
+
+def dim_customer_store(triage: DataFrame, online_high_water: int) -> tuple[DataFrame, DataFrame]:
+    """(new complete customers as dimension rows, new incomplete customers with reason)."""
+    dim = kept_store_customers(triage).where(F.col("cliente_id") > F.lit(online_high_water))
     rejects = triage.where(F.col("action") == QUARANTINE).withColumn("reason", F.lit(NEW_INCOMPLETE))
     return dim, rejects
 

@@ -76,7 +76,7 @@ class CycleFrames:
     high_water: int
     crosswalk: DataFrame
     initial: bool
-    extracted: dict[str, DataFrame]
+    extracted: dict[str, DataFrame | int]  # rows, or their number where it is known
     loaded: dict[str, DataFrame]
 
 
@@ -120,7 +120,7 @@ def plan_cycle(
     rejects = [_rejects(prod_online_bad, "produto_online", F.col("produto_id"))]
     rejects.append(_rejects(online.rejects, "cliente_online", F.col("sk")))
 
-    extracted = {"cliente_online": src.clientes, "produto_online": src.produtos}
+    extracted: dict[str, DataFrame | int] = {"cliente_online": src.clientes, "produto_online": src.produtos}
     loaded: dict[str, DataFrame] = {}
     districts = [online.rows.select("distrito", F.col("_ord").alias("_order"))]
     store = None
@@ -132,7 +132,10 @@ def plan_cycle(
         registry2, hw2 = store_c.resolution.registry, store_c.resolution.high_water
         store_x = C.store_crosswalk(store_c.lines, store_c.triage)
         xwalk = C.online_crosswalk(online.rows).unionByName(store_x)
-        dim_c_store = new_rows(store_c.dimension, stored["dimcliente"].unionByName(dim_c_online), "cliente_id")
+        # A complete store record also stands in for an online record that was rejected.
+        dim_c_store = cut_lineage(
+            new_rows(C.kept_store_customers(store_c.triage), stored["dimcliente"].unionByName(dim_c_online), "cliente_id")
+        )
         rejects.append(_rejects(store_c.rejects, "cliente_loja", F.col("sk")))
         districts.append(store_c.lines.select("distrito", F.col("_ord").alias("_order")))
 
@@ -153,6 +156,10 @@ def plan_cycle(
     if with_store:
         loaded["produto_loja"] = dim_p.join(prod_online.select("produto_id"), "produto_id", "left_anti")
 
+    customers_all = stored["dimcliente"].unionByName(dim_c_online)
+    if dim_c_store is not None:
+        customers_all = customers_all.unionByName(dim_c_store)
+
     zones_new = dim_zone(districts, stored["dimzona"])
     zones_all = stored["dimzona"].unionByName(zones_new)
 
@@ -160,28 +167,28 @@ def plan_cycle(
     headers = sales_delta(src.vendas, online_mark, cutoff if "online" in paths else online_mark)
     stubs = C.stub_unknown_customers(headers, xwalk, hw2)
     hw3 = hw2 + stubs.count()
-    keys = V.customer_keys(xwalk, stubs)
+    # Customers without a dimension row (nameless or unknown) count as having no key.
+    keys = V.customer_keys(xwalk, stubs).join(customers_all.select(F.col("cliente_id").alias("sk")), "sk", "left_semi")
     cz = V.customer_zones(src.clientes, gaz, zones_all)
-    online_f = V.fact_sales_online(headers, src.venda_produto, keys, products_all, cz)
+    online_f = V.fact_sales_online(headers, src.venda_produto, keys, products_all, cz, save=True)
     facts = [online_f.facts]
     rejects.append(_rejects(online_f.rejects, "venda_online", _key("venda_id", "produto_id")))
-    extracted["venda_online"] = src.venda_produto.join(headers.select("venda_id"), "venda_id", "left_semi")
+    # Every extracted line is one unit of a fact or of a reject.
+    units = online_f.facts.select("quantidade").unionByName(online_f.rejects.select("quantidade"))
+    extracted["venda_online"] = units.agg(F.sum("quantidade")).first()[0] or 0
 
     dates = [headers.select("data_venda")]
     if with_store:
         valid = online.dimension.select("cliente_id").unionByName(
             store_c.triage.where(F.col("action") == C.KEEP).select(F.col("sk").alias("cliente_id"))
         )
-        store_f = V.fact_sales_store(store, gaz, store_x, valid, zones_all, catalogue)
+        store_f = V.fact_sales_store(store, gaz, store_x, valid, zones_all, catalogue, save=True)
         facts.append(store_f.facts)
-        # A line is rejected once before the explode: a bad date first, then
-        # lists of unequal length (ids and prices for the sale, any of the six
-        # for the catalogue).
-        list_rejects = exploded.rejects.select("ficheiro", "linha", "reason").join(
-            store_f.line_rejects.select("ficheiro", "linha"), ["ficheiro", "linha"], "left_anti"
-        )
-        line_rejects = store_f.line_rejects.unionByName(list_rejects)
-        rejects.append(_rejects(line_rejects, "venda_loja", _key("ficheiro", "linha")))
+        # Unequal ids and prices reject the sale; another unequal list only keeps the
+        # line out of the catalogue, and its sale can still load.
+        unlisted = exploded.rejects.where(F.size("produtos_id") == F.size("produtos_preco"))
+        rejects.append(_rejects(unlisted, "produto_loja", _key("ficheiro", "linha")))
+        rejects.append(_rejects(store_f.line_rejects, "venda_loja", _key("ficheiro", "linha")))
         rejects.append(_rejects(store_f.position_rejects, "venda_loja", _key("ficheiro", "linha", "pos")))
         extracted["venda_loja"] = store
         dates.append(store.select(parse_event_date("data").alias("data")))
@@ -196,9 +203,6 @@ def plan_cycle(
     delta = delta.join(handled, "_id", "left_anti")
     extracted["review"] = delta
     dates.append(delta.select("data_parsed"))
-    customers_all = stored["dimcliente"].unionByName(dim_c_online)
-    if dim_c_store is not None:
-        customers_all = customers_all.unionByName(dim_c_store)
     validated = R.validate_reviews(delta, registry2, customers_all, zones_all, products_all)
     last_fid = stored["dimfeedback"].agg(F.max("feedback_id")).first()[0] or 0
     rev = R.build_reviews(cut_lineage(validated), src.palavras_vazias, src.lexico, int(last_fid))
@@ -269,7 +273,8 @@ def audit_rows(frames: CycleFrames, quarantine_counts: dict[str, int]) -> list[t
     rows = []
     for e in ENTITIES:
         if e in frames.extracted:
-            rows.append((e, "extracted", frames.extracted[e].count()))
+            found = frames.extracted[e]
+            rows.append((e, "extracted", found if isinstance(found, int) else found.count()))
         rows.append((e, "rejected", quarantine_counts.get(e, 0)))
         if e in frames.loaded:
             rows.append((e, "loaded", frames.loaded[e].count()))

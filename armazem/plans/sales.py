@@ -18,6 +18,7 @@ from armazem.functions.numbers import to_money, to_whole
 from armazem.functions.text import strip
 from armazem.operators.lookups import repair_district
 from armazem.operators.quality import first_failure
+from armazem.session import cut_lineage
 
 ONLINE, STORE = 0, 1
 
@@ -86,6 +87,7 @@ def fact_sales_online(
     products: DataFrame,
     cust_zones: DataFrame,
     grain: str = "line",
+    save: bool = False,
 ) -> OnlineFacts:
     """Online facts for the given (already windowed) sale headers.
 
@@ -93,6 +95,7 @@ def fact_sales_online(
     ``cust_zones`` maps cliente_id to zona_id. ``grain='line'`` gives one row
     per (sale, product) with its units; ``grain='basket'`` gives one row per
     sale: its first product (smallest line id) with the basket's line count.
+    ``save`` stores the judged rows once, for callers that read facts and rejects.
     """
     hdr = headers.select("venda_id", F.col("data_venda").alias("data"), "cliente_id")
     if grain == "basket":
@@ -119,6 +122,8 @@ def fact_sales_online(
         ]
     )
     tagged = facts.withColumn("reason", reason)
+    if save:
+        tagged = cut_lineage(tagged)
     ok = tagged.where(F.col("reason").isNull()).select(
         "venda_id",
         "produto_id",
@@ -158,8 +163,12 @@ def fact_sales_store(
     valid_keys: DataFrame,
     zones: DataFrame,
     products: DataFrame,
+    save: bool = False,
 ) -> StoreFacts:
-    """Store facts priced from each sale's own list, one reason per rejected line or position."""
+    """Store facts priced from each sale's own list, one reason per rejected line or position.
+
+    ``save`` stores the judged positions once, for callers that read facts and rejects.
+    """
     lines = store.select(
         "ficheiro",
         "linha",
@@ -205,6 +214,8 @@ def fact_sales_store(
         ]
     )
     pos = pos.withColumn("reason", reason)
+    if save:
+        pos = cut_lineage(pos)
     position_rejects = pos.where(F.col("reason").isNotNull()).select("ficheiro", "linha", "pos", "produto_id", "reason")
     accepted = pos.where(F.col("reason").isNull())
     facts = accepted.groupBy(

@@ -7,8 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from armazem.plans import sales as V
 from armazem.plans.cycle import Interrupted, load_cycle
+from armazem.plans.products import parse_list_cells
 from armazem.session import new_folder
+from armazem.sources.store_csv import read_store_csv
 from armazem.sources.tables import Sources
 from armazem.sources.warehouse import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, Warehouse
 
@@ -49,6 +52,23 @@ def test_every_reject_has_one_reason(loaded):
     assert q.groupBy("entity", "source_key").count().where("count > 1").count() == 0
 
 
+def test_every_sale_line_is_loaded_or_rejected_once(src, loaded):
+    wh, first = loaded
+    q = wh.read_quarantine()
+    assert q.where("reason = 'foreign_key'").count() == 0
+    units = {r["fonte_id"]: r["n"] for r in wh.read("tfvendas").groupBy("fonte_id").agg(F.sum("quantidade").alias("n")).collect()}
+
+    refused = q.where("entity = 'venda_online'").agg(F.sum(F.get_json_object("payload", "$.quantidade").cast("long"))).first()[0] or 0
+    lines = src.venda_produto.join(src.vendas.where("data_venda < '2026-01-01'"), "venda_id", "left_semi").count()
+    assert units[V.ONLINE] + refused == lines == dict(((e, m), n) for e, m, n in first.audit)["venda_online", "extracted"]
+
+    rejects = q.where("entity = 'venda_loja'").select("source_key", "reason").collect()
+    whole = {r["source_key"] for r in rejects if r["reason"] in (V.BAD_DATE, V.UNEQUAL_LISTS)}
+    baskets = parse_list_cells(read_store_csv(src.vendas_loja)).select(F.concat_ws(":", "ficheiro", "linha").alias("key"), F.size("produtos_id").alias("n"))
+    positions = sum(max(r["n"], 1) for r in baskets.collect() if r["key"] not in whole)
+    assert units[V.STORE] + len(rejects) - len(whole) == positions
+
+
 def test_review_rows_reconcile(loaded):
     wh, first = loaded
     audit = {(e, m): n for e, m, n in first.audit}

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from armazem import jobs
+from armazem.plans.history import DistrictHistory
+from armazem.plans.reports import report_sales_by_past_district
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +77,74 @@ def test_frequent_term_counts(spark, small):
         assert true[term] <= est <= true[term] + n / 1000
         assert true[term] >= n / 1000
     assert all(term in got for term, c in true.items() if c > n / 100)
+
+
+def test_repeat_rate(spark, small, wh):
+    district = {r["zona_id"]: r["distrito"] for r in wh.read("dimzona").collect()}
+    sales = defaultdict(dict)
+    for r in wh.read("tfvendas").collect():
+        day, zone = sales[r["fonte_id"], r["cliente_id"]].get(r["venda_id"], (r["data"], r["zona_id"]))
+        sales[r["fonte_id"], r["cliente_id"]][r["venda_id"]] = (min(day, r["data"]), min(zone, r["zona_id"]))
+    true = defaultdict(lambda: [0, 0])
+    for (channel, _), own in sales.items():
+        (day, _, zone), *others = sorted((d, v, z) for v, (d, z) in own.items())
+        true[district[zone], channel][0] += 1
+        true[district[zone], channel][1] += any((d - day).days <= 90 for d, _, _ in others)
+    got = jobs.report_customer_repeat_rate(spark, small).collect()
+    assert {(r["distrito"], r["fonte_id"]): [r["customers"], r["repeat_customers"]] for r in got} == dict(true)
+    assert all(r["repeat_rate"] == r["repeat_customers"] / r["customers"] for r in got)
+
+
+def test_review_coverage(spark, small, wh):
+    category = {r["produto_id"]: r["categoria"] for r in wh.read("dimproduto").collect()}
+    reviews = wh.read("tfreviews").collect()
+    true = defaultdict(lambda: [0, 0])
+    for r in wh.read("tfvendas").collect():
+        later = any(v["cliente_id"] == r["cliente_id"] and v["produto_id"] == r["produto_id"] and v["data"] >= r["data"] for v in reviews)
+        true[category[r["produto_id"]]][0] += r["quantidade"]
+        true[category[r["produto_id"]]][1] += r["quantidade"] * later
+    got = {r["categoria"]: [r["units"], r["reviewed_units"]] for r in jobs.report_review_coverage(spark, small).collect()}
+    assert got == dict(true)
+
+
+def test_customer_profile(spark, small, wh):
+    category = {r["produto_id"]: r["categoria"] for r in wh.read("dimproduto").collect()}
+    emotion = {r["feedback_id"]: r["top3emocoes"] for r in wh.read("dimfeedback").collect()}
+    bought, wrote = defaultdict(list), defaultdict(list)
+    for r in wh.read("tfvendas").collect():
+        bought[r["cliente_id"]].append(r)
+    for r in wh.read("tfreviews").collect():
+        wrote[r["cliente_id"]].append(r)
+    got = {r["cliente_id"]: r for r in jobs.customer_profile(spark, small).collect()}
+    assert set(got) == {r["cliente_id"] for r in wh.read("dimcliente").collect()}
+    for key, row in got.items():
+        own, said = bought[key], wrote[key]
+        units, felt = Counter(), Counter(emotion[r["feedback_id"]] for r in said)
+        for r in own:
+            units[category[r["produto_id"]]] += r["quantidade"]
+        assert row["sales"] == len({(r["fonte_id"], r["venda_id"]) for r in own})
+        assert row["revenue"] == sum(r["quantidade"] * r["precounitario"] for r in own)
+        assert row["last_sale"] == max((r["data"] for r in own), default=None)
+        assert row["top_category"] == min(units, key=lambda c: (-units[c], c), default=None)
+        assert row["reviews"] == len(said)
+        assert row["main_emotion"] == min(felt, key=lambda e: (-felt[e], e), default=None)
+
+
+def test_past_district_of_small_history(spark):
+    facts = spark.sql(
+        "select 1L cliente_id, date(d) data, 1 quantidade, cast(p as decimal(19,2)) precounitario from values"
+        " ('2024-01-01', 1), ('2024-02-01', 2), ('2024-03-01', 4), ('2024-04-01', 8) t(d, p)"
+        " union all select 2L, date'2024-01-01', 3, cast(5 as decimal(19,2))"
+    )
+    customers = spark.sql("select * from values (1L, 'Faro'), (2L, 'Braga') t(cliente_id, distrito)")
+    history = spark.sql("select 1L cliente_id, date'2024-02-01' data_inicio, date'2024-03-01' data_fim, 'Porto' distrito")
+    current = spark.sql("select 1L cliente_id, 'Lisboa' distrito, date'2024-03-01' data_inicio")
+    rows = report_sales_by_past_district(facts, customers, DistrictHistory(current, history)).collect()
+    assert {(r[0], r[1], int(r[2]), r[3], r[4]) for r in rows} == {
+        ("Faro", "Lisboa", 1, 1, 1), ("Porto", "Lisboa", 2, 1, 1), ("Lisboa", "Lisboa", 12, 2, 1), ("Braga", "Braga", 15, 3, 1)
+    }
+
+
+def test_past_districts_keep_all_revenue(spark, small, wh):
+    got = jobs.report_sales_by_past_district(spark, small).agg(F.sum("revenue")).first()[0]
+    assert got == wh.read("tfvendas").agg(F.sum(F.col("quantidade") * F.col("precounitario"))).first()[0]
