@@ -459,6 +459,15 @@ def load_cycle_initial(spark: SparkSession, folder: str) -> DataFrame:
     return _table_counts(initial_warehouse(spark, folder))
 
 
+def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns and row count of every warehouse table, created before a first load and again after it."""
+    wh = initial_warehouse(spark, folder)
+    wh.create()
+    tables = {t: wh.read(t) for t in WAREHOUSE_TABLES}
+    rows = [(t, ", ".join(c for c in df.columns if c != "_id"), df.count()) for t, df in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, column_names string, rows long")
+
+
 def load_cycle_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a second cycle (to 2026-01-01) appends after a first one (to 2024-01-01)."""
     src = Sources(spark, folder)

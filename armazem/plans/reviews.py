@@ -20,7 +20,8 @@ from armazem.operators.identity import resolve_by_email
 from armazem.operators.keys import number_rows
 from armazem.operators.lookups import UNKNOWN_DISTRICT
 from armazem.operators.quality import first_failure
-from armazem.operators.textmining import sentiment_scores, top_terms
+from armazem.operators.textmining import sentiment_expression, top_terms
+from armazem.session import cut_lineage
 
 NO_ZONE = "Cliente sem distrito ou Zona inexistente"
 BAD_DATE = "Data invalida"
@@ -72,10 +73,9 @@ def build_reviews(
     ok = validated.where(F.col("reason").isNull())
     rejects = validated.where(F.col("reason").isNotNull())
     numbered = number_rows(ok, ["data_parsed", "_id"], "feedback_id", last_feedback_id)
-    texts = numbered.select("_id", "review")
-    scores = sentiment_scores(texts, lexicon)
-    terms = top_terms(texts, stopwords)
-    enriched = numbered.join(scores, "_id").join(terms, "_id")
+    scored = numbered.withColumn("score", sentiment_expression("review", lexicon)).drop("review")
+    # Saved once: feedback rows and facts both read it.
+    enriched = cut_lineage(scored.join(top_terms(numbered.select("_id", "review"), stopwords), "_id"))
     feedback = enriched.select("feedback_id", "top3termos", emotion_label("score").alias("top3emocoes"), "_id")
     facts = enriched.select(
         F.col("id_produto").alias("produto_id"),

@@ -182,13 +182,15 @@ class Warehouse:
 
     # -- writing -----------------------------------------------------------
     def create(self) -> None:
-        """Create every warehouse table that does not exist yet (as an empty dataset)."""
+        """Create every warehouse table that does not exist yet, as an empty dataset that can be read."""
         for name, schema in TABLES.items():
             path = f"{self.root}/tables/{name}"
             try:
                 self.spark.read.parquet(path)
-            except AnalysisException:
-                self.spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/_empty")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self.spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/run_id=none")
 
     def append(self, table: str, df: DataFrame, run_id: str) -> None:
         """Append rows to a table under the run's partition (an empty frame writes nothing visible)."""

@@ -145,3 +145,15 @@ def test_odd_tables_load_cleanly(spark, data_dir):
             assert tables[fact].join(tables[dim].select(F.col(key).alias(col)), col, "left_anti").count() == 0, (fact, col)
     q = wh.read_quarantine()
     assert q.groupBy("entity", "source_key").count().where("count > 1").count() == 0
+
+
+def test_created_tables_are_readable_and_kept(spark):
+    wh = Warehouse(spark, new_folder(spark, "test-create"))
+    wh.create()
+    for name, schema in TABLES.items():
+        stored = spark.read.parquet(f"{wh.root}/tables/{name}")
+        assert stored.count() == 0 and stored.drop("run_id").columns == schema.fieldNames() == wh.read(name).columns
+    wh.append("dimzona", spark.sql("select 1L zona_id, 'Faro' nome, 'Faro' distrito"), "r-zones")
+    wh.publish("r-zones", None)
+    wh.create()
+    assert wh.read("dimzona").count() == 1
