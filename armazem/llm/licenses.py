@@ -59,8 +59,9 @@ def _words(text: Column) -> Column:
 
 def _grams(df: DataFrame) -> DataFrame:
     """Replace the column ``words`` by ``grams``, its words and pairs of neighbours."""
-    pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
-    return df.withColumn("grams", F.concat("words", pairs)).drop("words")
+    pairs = lambda words: F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
+    # A lambda variable holds the words, so that a filter on the score splits each line once.
+    return df.withColumn("grams", F.transform(F.array("words"), lambda words: F.concat(words, pairs(words)))[0]).drop("words")
 
 
 def _notices(df: DataFrame) -> DataFrame:
