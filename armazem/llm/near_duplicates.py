@@ -6,9 +6,12 @@
 2. Representatives that agree in all four MinHashes of one of 32 bands share a
    bucket. A pair at similarity 0.8 misses every bucket with probability 5e-8.
 3. Only groups are asked for, so a bucket does not need all of its pairs. Each
-   member is compared with up to four hubs of its bucket, which joins nearly all
-   that belongs together. Then every pair of one bucket that is still in two
-   groups is compared, so no link between groups is lost.
+   document is compared with up to four hubs, the outermost ids of all its buckets
+   in two orders, which joins nearly all that belongs together. Documents whose
+   buckets still hold several groups then meet again, now over their rarest shingles:
+   similar sets must have one of these in common, while texts that only share a
+   common passage do not. All such pairs of two groups are compared, except those
+   that set sizes or a few bits of every MinHash rule out.
 4. A compared pair is read in batches of 16 MinHashes. After each, the pair goes as
    soon as the posterior probability that its similarity reaches the threshold is
    below ``miss``. Survivors are confirmed on their full shingle sets.
@@ -17,11 +20,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armazem.operators.identity import connected_labels
@@ -31,6 +35,7 @@ from armazem.llm import flat
 HASHES = 128
 BAND = 4
 BATCH = 16
+PLANES = 3
 #: Flipping these bits of an id gives a second, unrelated order in which to choose hubs.
 ORDER_MASK = 0x2B5A6C93D
 _rng = np.random.default_rng(8)
@@ -72,6 +77,28 @@ def _signatures(size: int):
     return run
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``sketch``: ``PLANES`` bits of every MinHash, one plane of bits after the other."""
+    for batch in batches:
+        sig = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+        code = flat.mix(sig.astype(np.uint64))
+        planes = [np.packbits((code >> np.uint64(k)).astype(np.uint8) & 1, axis=1) for k in range(PLANES)]
+        longs = np.concatenate(planes, axis=1).view(np.int64)
+        ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * longs.shape[1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(longs.ravel()))], [*batch.schema.names, "sketch"])
+
+
+def _may_be_similar(a: Column, b: Column, size_a: Column, size_b: Column, percent: int, miss: float) -> Column:
+    """False for pairs whose set sizes, or whose sketches at chance ``miss``, rule the similarity out."""
+    longs = HASHES // 64
+    differ = [reduce(Column.bitwiseOR, (a[j].bitwiseXOR(b[j]) for j in range(i, PLANES * longs, longs))) for i in range(longs)]
+    # Unequal MinHashes still agree in all planes with probability 2 ** -PLANES.
+    agreement = percent / 100 + (1 - percent / 100) / 2**PLANES
+    most = HASHES - least_matches(agreement, miss)[-1][1]
+    sizes = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
+    return sizes & (sum(map(F.bit_count, differ)) <= most)
+
+
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in flat.slices(batches, "text"):
@@ -96,6 +123,31 @@ def _likely(similarity: float, miss: float):
     return run
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each set."""
+    for batch in batches:
+        sets = batch["shingles"].to_pylist()
+        owner = np.repeat(np.arange(len(sets)), [len(one) // 8 for one in sets])
+        yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(owner)), pa.array(np.frombuffer(b"".join(sets), np.int64))], ["id", "shingle"])
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set: similar sets have one of these in common.
+
+    Two similar sets share ``percent`` of the larger one, and 2p / (1 + p) of the smaller,
+    so they cannot differ in all of the rest and one more. ``inner`` marks the shingles
+    that are enough for the smaller set.
+    """
+    rows = sets.mapInArrow(_spread, "id bigint, shingle bigint")
+    counted = rows.join(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    ranked = counted.select("id", "shingle", "n", place.alias("place"), size.alias("size"))
+    within = lambda share: F.col("place") <= F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1
+    chosen = ranked.where(within(percent / 100) & (F.col("n") > 1))
+    return chosen.select("id", "shingle", within(2 * percent / (100 + percent)).alias("inner"))
+
+
 def _similar(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,14 +197,16 @@ def near_duplicates(
     )
     filled = signed.where("n_shingles > 0 and id is not null")
     firsts = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
-    same = filled.join(firsts, ["set_a", "set_b"]).select("id", "first", "signature")
-    heads = same.where("id = first").dropDuplicates(["id"]).select("id", "signature")
+    same = filled.join(firsts, ["set_a", "set_b"]).select("id", "first", "n_shingles", "signature")
+    heads = same.where("id = first").dropDuplicates(["id"]).select("id", "n_shingles", "signature")
     bands = [F.xxhash64(F.lit(b), F.substring("signature", 4 * BAND * b + 1, 4 * BAND)) for b in range(HASHES // BAND)]
     members = heads.select("id", F.explode(F.array(*bands)).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = cut_lineage(members.join(shared, "bucket"))
     near = members.select("id").distinct()
-    heads = cut_lineage(heads.join(near, "id", "left_semi"))
+    heads = cut_lineage(
+        heads.join(near, "id", "left_semi").mapInArrow(_sketches, "id bigint, n_shingles bigint, signature binary, sketch array<bigint>")
+    )
     sets = cut_lineage(texts.join(near, "id", "left_semi").mapInArrow(_sets(shingle_words), "id bigint, shingles binary").dropDuplicates(["id"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -160,16 +214,24 @@ def near_duplicates(
         likely = _ends(pairs, heads, "signature", "sig").mapInArrow(_likely(percent / 100, miss), "u bigint, v bigint")
         return cut_lineage(_ends(likely, sets, "shingles", "set").mapInArrow(_similar(percent), "u bigint, v bigint"))
 
-    key = F.col("id").bitwiseXOR(F.lit(ORDER_MASK))
-    hubs = F.array(F.min("id"), F.max("id"), F.min(key).bitwiseXOR(F.lit(ORDER_MASK)), F.max(key).bitwiseXOR(F.lit(ORDER_MASK)))
-    stars = members.join(members.groupBy("bucket").agg(F.array_distinct(hubs).alias("hubs")), "bucket")
-    links = confirmed(stars.select(F.explode("hubs").alias("u"), F.col("id").alias("v")))
+    other_order = F.col("id").bitwiseXOR(F.lit(ORDER_MASK))
+    ends = members.groupBy("bucket").agg(
+        F.min("id").alias("a"), F.max("id").alias("b"), F.min(other_order).alias("c"), F.max(other_order).alias("d")
+    )
+    hubs = members.join(ends, "bucket").groupBy("id").agg(F.min("a").alias("a"), F.max("b").alias("b"), F.min("c").alias("c"), F.max("d").alias("d"))
+    of_all = F.array("a", "b", *(F.col(c).bitwiseXOR(F.lit(ORDER_MASK)) for c in "cd"))
+    links = confirmed(hubs.select(F.explode(of_all).alias("u"), F.col("id").alias("v")))
+
     groups = connected_labels(links).withColumnRenamed("node", "id")
     labels = members.join(groups, "id", "left").select("id", "bucket", F.coalesce("label", "id").alias("label"))
     mixed = labels.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
-    apart = cut_lineage(labels.join(mixed, "bucket"))
-    other = apart.select("bucket", F.col("id").alias("v"), F.col("label").alias("other"))
-    rest = confirmed(apart.join(other, "bucket").where("label < other").select(F.col("id").alias("u"), "v"))
+    left = labels.join(mixed, "bucket").select("id", "label").distinct()
+    apart = cut_lineage(left.join(_rarest(sets.join(left, "id", "left_semi"), percent), "id").join(heads.select("id", "n_shingles", "sketch"), "id"))
+    possible = _may_be_similar(F.col("a.sketch"), F.col("b.sketch"), F.col("a.n_shingles"), F.col("b.n_shingles"), percent, miss)
+    smaller, larger = apart.where("inner").alias("a"), apart.alias("b")
+    meet = F.expr("a.shingle = b.shingle and a.label != b.label and a.n_shingles <= b.n_shingles")
+    both = smaller.join(larger, meet & possible)
+    rest = confirmed(both.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
     groups = connected_labels(links.unionByName(rest)).select(F.col("node").alias("first"), F.col("label").alias("component_id"))
     groups = firsts.join(groups, "first", "left").select("set_a", "set_b", F.coalesce("component_id", "first").alias("component_id"))
     own = F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.col("component_id"))
