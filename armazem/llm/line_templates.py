@@ -5,8 +5,13 @@ leading words. Below that, variable fields are generalised to a wildcard: words
 hold a digit always, and one of four classes of the remaining places at a time. Lines
 that differ in one field, or only in numbers, so meet in at least one template.
 
+Lines of one or two words say too little alone. They are judged together with the lines
+around them, so that they only go as part of a recurring block.
+
 Copies of whole documents are left to other operators. A line counts as boilerplate
-only when it stands between different neighbours in most documents that hold it.
+only when it stands in enough different settings. Its setting is the nearest line on either
+side that does not recur itself: a block of several lines has the setting of the block, and
+all copies of a document together have one.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armazem.llm import flat
@@ -23,11 +28,54 @@ from armazem.session import cut_lineage
 
 LEADING = 3
 CLASSES = 4
+SKETCHES = 2
+#: Share of words in lines of its own below which a document counts as an edited copy.
+LEAST_OWN = 0.2
+#: Lists of keys up to this length are broadcast; longer ones are joined by shuffle.
+BROADCAST_KEYS = 500_000
 WILDCARD = np.uint64(0x2545F4914F6CDD1D)
 
 
+def _blocks(whole: np.ndarray, size: np.ndarray, owner: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each line with the lines before it, around it and after it, and which have enough words.
+
+    One more line is taken in before or after where the nearest does not give enough words.
+    """
+    padded, words, texts = np.pad(whole, 2), np.pad(size, 2), np.pad(owner, 2, constant_values=-1)
+    at = np.arange(len(whole)) + 2
+
+    def joined(*places: int) -> tuple[np.ndarray, np.ndarray]:
+        key, total, same = np.zeros(len(whole), np.uint64), np.zeros(len(whole), np.int64), np.ones(len(whole), bool)
+        for place in places:
+            key, total, same = flat.mix(key + padded[at + place]), total + words[at + place], same & (texts[at + place] == owner)
+        return key, same & (total >= least_words)
+
+    found = []
+    for near, far in (((-1, 0), (-2, -1, 0)), ((0, 1), (0, 1, 2))):
+        (short, enough), (long, reached) = joined(*near), joined(*far)
+        found.append((np.where(enough, short, long), enough | reached))
+    found.insert(1, joined(-1, 0, 1))
+    return np.stack([key for key, _ in found], axis=1), np.stack([enough for _, enough in found], axis=1)
+
+
+def _sketches(key: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Least hashes over the three-word runs of each line; an edited copy mostly shares one."""
+    run = key + flat.mix(np.roll(key, -1) + flat.mix(np.roll(key, -2)))
+    last = first + size - 1
+    found = []
+    for salt in range(SKETCHES):
+        hashes = flat.mix(run + np.uint64(salt + 1))
+        for back in (0, 1):
+            beyond = (last - back)[size > 2]
+            hashes[beyond] = np.uint64(2**64 - 1)
+        found.append(np.minimum.reduceat(hashes, first))
+        few = size <= 2
+        found[-1][few] = flat.mix(np.add.reduceat(key, first)[few])
+    return np.stack(found, axis=1)
+
+
 def _lines(least_words: int):
-    """Templates, neighbours and place of every line with enough words."""
+    """Key, templates and place of every line that has words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in flat.slices(batches, "text"):
@@ -55,33 +103,44 @@ def _lines(least_words: int):
             )
             whole = np.add.reduceat(placed, first)
             owner = row[first]
-            near = np.zeros((2, len(first)), np.uint64)
-            near[0, 1:] = np.where(owner[1:] == owner[:-1], whole[:-1], np.uint64(0))
-            near[1, :-1] = np.where(owner[1:] == owner[:-1], whole[1:], np.uint64(0))
+            sketches = _sketches(w.key, first, size)
             once = np.zeros(len(first), bool)
             once[np.unique(np.stack([owner.astype(np.uint64), whole]), axis=1, return_index=True)[1]] = True
-            keep = np.flatnonzero(size >= least_words)
+            used = np.ones(templates.shape, bool)
+            short = np.flatnonzero(size < least_words)
+            blocks, enough = _blocks(whole, size, owner, least_words)
+            used[short], templates[short, : blocks.shape[1]] = False, blocks[short]
+            used[short, : blocks.shape[1]] = enough[short]
+            ends = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    piece["id"].take(pa.array(owner[keep])),
-                    pa.array((number[first] - np.searchsorted(breaks, offsets[owner]))[keep].astype(np.int32)),
-                    pa.array(flat.mix(near[0] + flat.mix(near[1]))[keep].view(np.int64)),
-                    pa.array(once[keep]),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1, dtype=np.int32) * CLASSES), pa.array(templates[keep].ravel().view(np.int64))),
+                    piece["id"].take(pa.array(owner)),
+                    pa.array((number[first] - np.searchsorted(breaks, offsets[owner])).astype(np.int32)),
+                    pa.array(size.astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * SKETCHES), pa.array(sketches.ravel().view(np.int64))),
+                    pa.array(once | (size < least_words)),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(templates[used].view(np.int64))),
                 ],
-                ["id", "line", "neighbours", "once", "templates"],
+                ["id", "line", "words", "sketches", "once", "templates"],
             )
 
     return run
 
 
+def _few(keys: DataFrame) -> DataFrame:
+    """Store a list of keys and broadcast it to later joins unless it is long."""
+    keys = cut_lineage(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def drop_recurring_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_documents: int = 5, least_words: int = 3
 ) -> DataFrame:
     """Remove lines whose template recurs in ``least_documents`` documents or more, everywhere.
 
-    Lines end at a line feed. A template also needs different neighbouring lines in at
-    least half of its documents. Lines with fewer than ``least_words`` words always stay.
+    Lines end at a line feed. The documents must also differ in what surrounds the line, so
+    copies of one text count once. A line with fewer than ``least_words`` words only goes
+    where it recurs together with its neighbours.
 
     Returns all columns and rows of ``docs`` with the text column changed, plus
     ``n_lines_dropped``. Null and empty texts stay as they are; a text whose every line
@@ -90,19 +149,31 @@ def drop_recurring_lines(
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     lines = cut_lineage(
-        texts.where("id is not null").mapInArrow(
-            _lines(least_words), "id bigint, line int, neighbours bigint, once boolean, templates array<bigint>"
-        )
+        texts.where("id is not null").mapInArrow(_lines(least_words), "id bigint, line int, words int, sketches array<bigint>, once boolean, templates array<bigint>")
+    )
+    signs = F.explode(F.concat("templates", "sketches")).alias("sign")
+    frequent = _few(
+        lines.where("once").select(signs).groupBy("sign").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_documents).select("sign")
+    )
+    repeated = lines.select("id", "line", signs).join(frequent, "sign", "left_semi").select("id", "line", F.lit(True).alias("repeated")).distinct()
+    own = F.col("repeated").isNull()
+    document = Window.partitionBy("id")
+    reading = document.orderBy("line", "sketches")
+    sketch = F.when(own, F.col("sketches")[0])
+    before = F.last(sketch, ignorenulls=True).over(reading)
+    after = F.first(sketch, ignorenulls=True).over(reading.rowsBetween(0, Window.unboundedFollowing))
+    edited = F.sum(F.when(own, F.col("words")).otherwise(0)).over(document) < LEAST_OWN * F.sum("words").over(document)
+    setting = F.when(edited, F.lit(0)).otherwise(F.xxhash64(before, F.lit(0), after))
+    placed = cut_lineage(
+        lines.join(repeated, ["id", "line"], "left").select("*", setting.alias("setting"))
+        .where("repeated").select("id", "line", "once", "setting", "templates")
     )
-    recurring = (
-        lines.where("once").select(F.explode("templates").alias("template"), "neighbours")
-        .groupBy("template", "neighbours").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("template").agg(F.count(F.lit(1)).alias("settings"), F.sum("n").alias("documents"))
-        .where((F.col("settings") >= least_documents) & (2 * F.col("settings") >= F.col("documents")))
-        .select("template")
+    recurring = _few(
+        placed.where("once").select(F.explode("templates").alias("template"), "setting").distinct()
+        .groupBy("template").agg(F.count(F.lit(1)).alias("settings")).where(F.col("settings") >= least_documents).select("template")
     )
     dropped = (
-        lines.select("id", "line", F.explode("templates").alias("template")).join(recurring, "template", "left_semi")
+        placed.select("id", "line", F.explode("templates").alias("template")).join(recurring, "template", "left_semi")
         .groupBy("id").agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("id", "_id")
     )
     kept = F.expr(f"array_join(filter(split(`{text_column}`, '\\n', -1), (x, i) -> not array_contains(_dropped, i)), '\\n')")

@@ -122,6 +122,25 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert got[16] is None and got[17] == ""
 
 
+def test_whole_blocks_go_and_edited_copies_stay(spark):
+    pick = random.Random(3)
+    word = lambda: "".join(pick.choices("abcdefgh", k=6))
+    line = lambda: " ".join(word() for _ in range(12))
+    block = ["Sign up for our weekly letter", "Share", "All prices include the usual taxes"]
+    copy = [line(), *block, line()]
+    rows = [(i, [line(), *block, line()]) for i in range(8)] + [(i, copy) for i in range(8, 40)]
+    page = [line() for _ in range(12)]
+    for i in range(40, 60):
+        edited = [text.split() for text in page]
+        for text in pick.sample(edited, 3):
+            text[pick.randrange(12)] = word()
+        rows.append((i, [" ".join(text) for text in edited]))
+    rows += [(i, [line(), "Share", line()]) for i in range(60, 70)]
+    docs = spark.createDataFrame([(i, "\n".join(text)) for i, text in rows], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split("\n") for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: [text[0], text[-1]] if i < 40 else text for i, text in rows}
+
+
 def test_licence_families(spark):
     rows = [
         (1, "Some prose about birds.\nReleased under the MIT License."),
