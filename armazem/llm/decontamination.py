@@ -7,8 +7,10 @@ soon meet again and then write the same words.
 
 * Every place of a document starts a window. Items fall into length classes, and a
   window is read for as many steps as the class allows.
-* Each repetition uses another walk and hashes a few sampled steps. A window that
-  shares the hash of an item is a candidate.
+* Each repetition uses another walk and hashes a few sampled steps. Items are hashed from
+  anchors along their whole length, so that edits in one part do not hide the others. A
+  window that shares the hash of an anchor is a candidate, and the anchor tells where the
+  item would start.
 * Candidates are confirmed by exact edit distance over the words of the whole item.
 
 Before a walk, windows with too few words that occur in the benchmark at all are left
@@ -28,16 +30,18 @@ from pyspark.sql import functions as F
 from armazem.llm import flat
 
 SAMPLES = 4
-#: Share of steps that still agree after the allowed edits, as measured on edited items.
-AGREEMENT = 0.7
 #: (least words of an item, steps of its walk)
 CLASSES = ((5, 8), (11, 16), (22, 32), (43, 64))
-ITEM_BYTES = 16 << 20
+#: Anchors of an item within the length of one walk.
+ANCHORS = 8
+#: Walks that find 98 % of items at the edit limit, by steps, as measured on edited items.
+WALKS = {8: 8, 16: 6, 32: 10, 64: 10}
+ITEM_BYTES = 8 << 20
 
 
-def repetitions(recall: float) -> int:
-    """Walks needed so that a window at the edit limit is found with probability ``recall``."""
-    return ceil(log(1 - recall) / log(1 - AGREEMENT**SAMPLES))
+def repetitions(recall: float, steps: int) -> int:
+    """Walks needed so that an item at the edit limit is found with probability ``recall``."""
+    return ceil(WALKS[steps] * log(1 - recall) / log(0.02))
 
 
 def _samples(walk: int, steps: int) -> np.ndarray:
@@ -57,27 +61,29 @@ def _walk(key: np.ndarray, start: np.ndarray, end: np.ndarray, walk: int, steps:
     return out
 
 
-def edits(item: np.ndarray, text: np.ndarray, limit: int) -> np.ndarray:
-    """Edit distance of ``item`` to the best prefix of each row of ``text``."""
+def edits(item: np.ndarray, text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edit distance of ``item`` to the best run of words in each row of ``text``, and where that starts."""
     places = np.arange(text.shape[1] + 1)
+    edit = len(places)
+    # One number holds both: the edits so far, then the start.
     row = np.tile(places, (len(text), 1))
     for i, word in enumerate(item):
         step = np.empty_like(row)
-        step[:, 0] = i + 1
-        step[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (text != word))
-        row = np.minimum.accumulate(step - places, axis=1) + places
-        if row.min() > limit:
+        step[:, 0] = (i + 1) * edit
+        step[:, 1:] = np.minimum(row[:, 1:] + edit, row[:, :-1] + edit * (text != word))
+        row = np.minimum.accumulate(step - places * edit, axis=1) + places * edit
+        if row.min() >= (limit + 1) * edit:
             break
-    return row.min(axis=1)
+    return np.divmod(row.min(axis=1), edit)
 
 
 class _Index:
     """Benchmark items by the hashes of their sampled walks."""
 
-    def __init__(self, ids: list[int], texts: list[str], share: float, walks: int):
+    def __init__(self, ids: list[int], texts: list[str], share: float, recall: float):
         w = flat.words(pa.array(texts, pa.string()), lower=True, bare=True)
         size = np.diff(w.first)
-        self.ids, self.share, self.walks = np.array(ids, np.int64), share, walks
+        self.ids, self.share = np.array(ids, np.int64), share
         self.words = [w.key[lo:hi] for lo, hi in zip(w.first[:-1], w.first[1:])]
         self.vocabulary = np.zeros(1 << 20, bool)
         self.vocabulary[(w.key >> np.uint64(44)).astype(np.int64)] = True
@@ -86,29 +92,34 @@ class _Index:
             items = np.flatnonzero((size >= least) & (size < most))
             if len(items):
                 tables = []
-                for walk in range(walks):
-                    hashes = _walk(w.key, w.first[items], w.first[items + 1], walk, steps)
+                apart = max(steps // ANCHORS, 1)
+                count = np.maximum(size[items] - steps // 2, 0) // apart + 1
+                owner = np.repeat(items, count)
+                anchor = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * apart
+                for walk in range(repetitions(recall, steps)):
+                    hashes = _walk(w.key, w.first[owner] + anchor, w.first[owner + 1], walk, steps)
                     order = np.argsort(hashes, kind="stable")
-                    tables.append((hashes[order], items[order]))
+                    tables.append((hashes[order], owner[order].astype(np.int32), anchor[order].astype(np.int32)))
                 self.classes.append((least, steps, tables))
 
     def candidates(self, w: flat.Words) -> np.ndarray:
-        """Distinct (item, first word of a window) pairs that share a hash."""
+        """Distinct (item, text, first word) triples, where the text would hold the item from that word on if nothing was edited."""
         count = np.diff(w.first)
-        end = np.repeat(w.first[1:], count)
+        end, text = np.repeat(w.first[1:], count), np.repeat(np.arange(len(count)), count)
         known = np.concatenate([[0], np.cumsum(self.vocabulary[(w.key >> np.uint64(44)).astype(np.int64)])])
-        found = [np.zeros((0, 2), np.int64)]
+        found = [np.zeros((0, 3), np.int64)]
         for least, steps, tables in self.classes:
             start = np.arange(len(w.key))
             upto = np.minimum(start + least, end)
             start = start[known[upto] - known[start] >= (1 - 2 * self.share) * least]
-            for walk, (hashes, items) in enumerate(tables if len(start) else []):
+            for walk, (hashes, items, anchors) in enumerate(tables if len(start) else []):
                 own = _walk(w.key, start, end[start], walk, steps)
                 low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
                 hit = np.flatnonzero(high > low)
                 n = (high - low)[hit]
                 inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                found.append(np.stack([items[np.repeat(low[hit], n) + inner], np.repeat(start[hit], n)], axis=1))
+                entry, place = np.repeat(low[hit], n) + inner, np.repeat(start[hit], n)
+                found.append(np.stack([items[entry], text[place], place - anchors[entry]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def matches(self, w: flat.Words) -> list[tuple[int, int, int, int]]:
@@ -119,12 +130,20 @@ class _Index:
         for item in np.unique(pairs[:, 0]):
             words = self.words[item]
             limit = int(self.share * len(words))
-            starts = pairs[pairs[:, 0] == item, 1]
-            for part in np.array_split(starts, len(starts) * len(words) // (1 << 20) + 1):
-                row = np.searchsorted(w.first, part, side="right") - 1
-                at = part[:, None] + np.arange(len(words) + limit)
+            own = pairs[pairs[:, 0] == item, 1:]
+            for part in np.array_split(own, len(own) * len(words) // (1 << 20) + 1):
+                row, start = part.T
+                start = np.maximum(start - limit, w.first[row])
+                at = start[:, None] + np.arange(len(words) + 3 * limit)
                 text = padded[np.where(at < w.first[row + 1][:, None], at, len(w.key))]
-                for r, d, s in zip(row.tolist(), edits(words, text, limit).tolist(), part.tolist()):
+                # Every word of the item that is not edited is among those of the text.
+                known = np.sort(words)
+                possible = (known[np.minimum(np.searchsorted(known, text), len(words) - 1)] == text).sum(axis=1) >= len(words) - limit
+                if not possible.any():
+                    continue
+                row, start = row[possible], start[possible]
+                distance, skipped = edits(words, text[possible], limit)
+                for r, d, s in zip(row.tolist(), distance.tolist(), (start + skipped).tolist()):
                     if d <= limit and (d, s) < best.get((r, item), (limit + 1, 0)):
                         best[r, item] = (d, s)
         return [(r, int(self.ids[i]), d, int(s - w.first[r])) for (r, i), (d, s) in sorted(best.items())]
@@ -172,7 +191,7 @@ def find_benchmark_items(
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = _Index([r["item_id"] for r in rows], [r["text"] for r in rows], share, repetitions(recall))
+        index = _Index([r["item_id"] for r in rows], [r["text"] for r in rows], share, recall)
         part = texts.mapInArrow(_search(spark.sparkContext.broadcast(index)), "id bigint, item_id bigint, edits bigint, first_word bigint")
         found = part if found is None else found.unionByName(part)
     return found.withColumnRenamed("id", id_column)

@@ -110,6 +110,14 @@ def test_benchmark_items_are_found_exact_and_edited(spark, docs, texts):
     assert [r["edits"] for r in find_benchmark_items(edited, items).collect()] == [3]
 
 
+def test_long_benchmark_items_are_found_without_their_opening(spark, texts):
+    words = texts[5].split()
+    replaced = [f"new{i}" for i in range(30)] + words[30:]
+    docs = spark.createDataFrame([(1, "before " + " ".join(words[30:])), (2, " ".join(replaced)), (3, " ".join(words[40:]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, texts[5])], "item_id long, text string")
+    assert {(r["doc_id"], r["edits"]) for r in find_benchmark_items(docs, items).collect()} == {(1, 30), (2, 30)}
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     pick = random.Random(1)
     line = lambda: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(9))
