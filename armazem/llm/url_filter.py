@@ -1,8 +1,9 @@
 """Judge URLs by host rules and by a tree of path templates per host.
 
 Where no rule fits, a URL is judged by what labelled URLs of the same template were. The
-tree is built level by level under each host: a path segment that holds a digit, or a
-level with many different segments, becomes a wildcard. Sibling branches whose block
+tree is built level by level under each host: a path segment that holds a digit becomes a
+wildcard, and so do the segments of a level where most URLs have one of their own. Segments
+that a rule names stay branches of their own, so that its verdicts do not spread. Sibling branches whose block
 rates do not differ significantly are merged. A template is blocked when its rate,
 smoothed toward one half, is high; one without labelled URLs never is.
 """
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from armazem.session import cut_lineage
 
 DEPTH = 3
+#: A level is variable with more segments than this, if they are also more than this share of its URLs.
 MOST_SEGMENTS = 30
+VARIABLE = 0.5
 #: Two-sided 5 % bound of the normal distribution.
 DIFFERENT = 1.96
 
@@ -48,17 +51,28 @@ def _first_rule(rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def _templates(urls: DataFrame) -> DataFrame:
-    """Give each (host, shape) its template, after widening levels with many segments."""
+def _named(rules: Sequence[tuple[str, str]], level: int) -> Column:
+    """Whether a rule names the column ``segment`` at this level; its last piece may be a beginning."""
+    named = F.lit(False)
+    for path in {text.partition("/")[2] for _, text in rules}:
+        pieces = path.split("/")
+        if level < len(pieces) and pieces[level]:
+            named = named | (F.col("segment").startswith(pieces[level]) if level == len(pieces) - 1 else F.col("segment") == pieces[level])
+    return named
+
+
+def _templates(urls: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Give each (host, shape) its template, after widening variable levels."""
     nodes = urls.withColumn("template", F.lit(""))
     for level in range(DEPTH):
         nodes = nodes.withColumn("segment", F.coalesce(F.get(F.split(F.substring("shape", 2, 1 << 30), "/"), F.lit(level)), F.lit("")))
         wide = (
-            nodes.groupBy("host", "template").agg(F.approx_count_distinct("segment").alias("kinds"))
-            .where(F.col("kinds") > MOST_SEGMENTS).select("host", "template", F.lit("*").alias("any"))
+            nodes.where(~_named(rules, level)).groupBy("host", "template")
+            .agg(F.approx_count_distinct("segment").alias("kinds"), F.sum("urls").alias("urls"))
+            .where((F.col("kinds") > MOST_SEGMENTS) & (F.col("kinds") > VARIABLE * F.col("urls"))).select("host", "template", F.lit("*").alias("any"))
         )
         nodes = nodes.join(wide, ["host", "template"], "left").withColumn(
-            "template", F.concat("template", F.lit("/"), F.coalesce("any", "segment"))
+            "template", F.concat("template", F.lit("/"), F.when(_named(rules, level), F.col("segment")).otherwise(F.coalesce("any", "segment")))
         ).drop("any", "segment")
     return nodes
 
@@ -94,8 +108,8 @@ def filter_urls(
         .select("*", rule.alias("rule"), decided.alias("decided"), shape.alias("shape"))
     )
     label = F.when(F.col("decided") == "block", 1).when(F.col("decided") == "allow", 0)
-    shapes = cut_lineage(judged.groupBy("host", "shape").agg(F.count(label).alias("labels"), F.coalesce(F.sum(label), F.lit(0)).alias("blocked")))
-    nodes = cut_lineage(_templates(shapes))
+    shapes = cut_lineage(judged.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("urls"), F.count(label).alias("labels"), F.coalesce(F.sum(label), F.lit(0)).alias("blocked")))
+    nodes = cut_lineage(_templates(shapes, rules))
     branches = nodes.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"))
     branches = branches.withColumn("parent", F.regexp_extract("template", r"^(.*)/[^/]*/[^/]*$", 1))
     parents = branches.where("labels > 0").groupBy("host", "parent").agg(F.sum("labels").alias("all_labels"), F.sum("blocked").alias("all_blocked"))

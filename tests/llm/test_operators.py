@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions, on small texts made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -179,6 +180,15 @@ def test_url_rules_and_templates(spark):
     ]
 
 
+def test_blocked_sections_do_not_spread_on_large_hosts(spark):
+    sections = ["".join(pair) for pair in itertools.product("abcdefgh", "uvwxyz")]
+    blocked = [f"http://n.net/es/{i}" for i in range(9)]
+    clean = [f"http://n.net/{section}/{i}" for i, section in enumerate([*sections, "en"])]
+    pages = spark.createDataFrame(list(enumerate(blocked + clean)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in filter_urls(pages, [("block", "net/es/")]).collect()}
+    assert got == {i: "block" if i < 9 else "allow" for i in range(len(blocked + clean))}
+
+
 def test_quality_learns_and_keeps_every_row(spark, docs):
     pick = random.Random(2)
     rows = [(f"{' '.join(pick.choices(['clear', 'useful', 'prose', 'about', 'rivers'], k=12))}", 1) for _ in range(60)]
