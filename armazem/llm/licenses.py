@@ -3,7 +3,8 @@
 Paragraphs are the lines of a text. A logistic regression over hashed words and word
 pairs names a licence family or ``none``. It learns from the notices below, also in cut
 form, and from a bounded sample of ordinary paragraphs. The confidence that a family needs
-is calibrated: no more than one in ``1 / FALSE_ALARMS`` ordinary paragraphs reaches it.
+is calibrated over the whole table: no more than one in ``1 / FALSE_ALARMS`` ordinary
+paragraphs that training did not see reaches it.
 A prediction then has to share most of its words with a notice of the family; a paragraph
 that reads like a licence but matches no known notice is ``unknown``.
 """
@@ -46,9 +47,11 @@ NOTICES = {
 }
 NONE, UNKNOWN = "none", "unknown"
 FEATURES = 1 << 14
-#: Bounds of the ordinary paragraphs that training and calibration read.
+#: Bound of the documents whose ordinary paragraphs training reads.
 SAMPLE_DOCUMENTS = 2_000
 FALSE_ALARMS = 0.001
+#: A paragraph that holds this share of a notice's words is not ordinary.
+ORDINARY = 0.5
 #: Copies of each notice, so that families weigh about as much as ordinary text.
 COPIES = 40
 
@@ -70,6 +73,11 @@ def _notices(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "family string, text string").select("family", _words(F.col("text")).alias("words"))
 
 
+def _held(notices: str) -> Column:
+    """Largest share of the words of one of the notices that the column ``words`` holds."""
+    return F.array_max(F.transform(notices, lambda n: F.size(F.array_intersect(n, "words")) / F.size(n)))
+
+
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", confirmed: float = 0.8) -> DataFrame:
     """Find paragraphs that state a licence, and the family.
 
@@ -93,22 +101,30 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "family", F.slice("words", F.col("at"), F.col("half") + 1).alias("words")
     )
     known = notices.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES)))).select("family", "words").unionByName(cuts)
-    sample = docs.where(text.isNotNull()).select(text.alias("text")).limit(SAMPLE_DOCUMENTS)
-    telling = F.lower("line").rlike("licen[cs]e|copyright|rights reserved|permission")
-    plain = cut_lineage(
-        sample.select(F.explode(F.split("text", "\n")).alias("line")).where(~telling & (F.trim("line") != ""))
-        .select(F.lit(NONE).alias("family"), _words(F.col("line")).alias("words"))
+    # The least hashes over all rows: the same sample in every run, from every part of the table.
+    sample = docs.where(text.isNotNull()).select(text.alias("text"), F.xxhash64(F.col(id_column), text).alias("order")).orderBy("order").limit(SAMPLE_DOCUMENTS)
+    plain_line = ~F.lower("line").rlike("licen[cs]e|copyright|rights reserved|permission")
+    held_out = F.pmod(F.xxhash64("line"), F.lit(2)) == 1
+    every = F.broadcast(notices.agg(F.collect_list(F.array_distinct("words")).alias("every")))
+    ordinary = _held("every") < ORDINARY
+    plain = (
+        sample.select(F.explode(F.split("text", "\n")).alias("line")).where(plain_line & ~held_out & (F.trim("line") != ""))
+        .select(F.lit(NONE).alias("family"), _words(F.col("line")).alias("words")).crossJoin(every).where(ordinary).select("family", "words")
     )
     label = F.array_position(F.array(*map(F.lit, names)), F.col("family")) - 1
     train = hashing.transform(
-        _grams(known.unionByName(plain.where(F.pmod(F.xxhash64("words"), F.lit(2)) == 0)).select(label.cast("double").alias("label"), "words"))
+        _grams(known.unionByName(plain).select(label.cast("double").alias("label"), "words"))
     )
     model = LogisticRegression(family="multinomial", maxIter=40, regParam=0.001, standardization=False).fit(cut_lineage(train.select("label", "features").coalesce(4)))
-    score = 1 - vector_to_array("probability")[0]
-    held_out = model.transform(hashing.transform(_grams(plain.where(F.pmod(F.xxhash64("words"), F.lit(2)) == 1).select("words"))))
-    limit = held_out.select(F.percentile_approx(score, 1 - FALSE_ALARMS, 10_000)).first()[0] or 0.0
     scored = model.transform(hashing.transform(_grams(lines.select(id_column, "paragraph", "line", _words(F.col("line")).alias("words")))))
-    likely = scored.select(id_column, "paragraph", "line", vector_to_array("probability").alias("p")).where(1 - F.col("p")[0] > max(limit, 0.5))
+    score = 1 - F.col("p")[0]
+    likely = cut_lineage(scored.select(id_column, "paragraph", "line", vector_to_array("probability").alias("p")).where(score > 0.5))
+    allowed = FALSE_ALARMS * lines.where(plain_line & held_out).count()
+    alarms = likely.where(plain_line & held_out).select(score.alias("score"), _words(F.col("line")).alias("words")).crossJoin(every).where(ordinary)
+    n = alarms.count()
+    if n > allowed:
+        limit = alarms.select(F.percentile_approx("score", 1 - allowed / n, 10_000)).first()[0]
+        likely = likely.where(score > limit)
     of_families = F.slice("p", 2, len(names))
     best = F.array_position(of_families, F.array_max(of_families)).cast("int")
     named = likely.select(
@@ -116,8 +132,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         _words(F.col("line")).alias("words"),
     )
     texts = notices.groupBy("family").agg(F.collect_list(F.array_distinct("words")).alias("notices"))
-    held = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, "words")) / F.size(n)))
-    compared = named.join(F.broadcast(texts), "family").withColumn("overlap", held)
+    compared = named.join(F.broadcast(texts), "family").withColumn("overlap", _held("notices"))
     return compared.select(
         id_column, "paragraph", F.when(F.col("overlap") >= confirmed, F.col("family")).otherwise(F.lit(UNKNOWN)).alias("family"), "score", "overlap"
     )

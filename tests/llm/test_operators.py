@@ -161,6 +161,14 @@ def test_licence_families(spark):
     assert got == {(1, 1, "mit"), (2, 0, "apache-2.0")}
 
 
+def test_licences_do_not_depend_on_the_first_documents(spark):
+    notice = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    rows = [(i, f"{notice} {i}") for i in range(2000)] + [(i, f"Paragraph {i} tells of rivers, hills and towns.") for i in range(2000, 4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["family"] for r in scan_licenses(docs).collect()}
+    assert got == {i: "bsd-3-clause" for i in range(2000)}
+
+
 def test_language_of_held_out_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     held_out = F.col("doc_id") % 4 == 0
