@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from armazem import jobs
+from armazem.operators.similarity import near_duplicates
 
 # Jobs whose plans are checked (those that only run Spark SQL over the tables).
 JOBS = (
@@ -24,3 +26,11 @@ def test_plan_is_distributed(spark, small, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plan contains {op}"
+
+
+def test_equal_texts_stay_separate_rows(spark):
+    texts = [(i, "one two three four five") for i in range(4)] + [(4, "one two three four five six"), (5, "quite another set of words")]
+    pairs = near_duplicates(spark.createDataFrame(texts, "id long, text string"), "id", F.split("text", " "))
+    assert "collect_list" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r["id_a"], r["id_b"]): round(r["similarity"], 3) for r in pairs.collect()}
+    assert got == {(a, b): 0.833 if b == 4 else 1.0 for b in range(5) for a in range(b)}
