@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from armazem.llm.decontamination import find_benchmark_items
 from armazem.llm.exact_duplicates import exact_duplicates
+from armazem.llm.importance import resample_to_target
 from armazem.llm.language import identify_language
 from armazem.llm.licenses import scan_licenses
 from armazem.llm.line_templates import drop_recurring_lines
@@ -20,6 +21,7 @@ from armazem.llm.near_duplicates import near_duplicates
 from armazem.llm.pieces import encode_pieces
 from armazem.llm.quality import QualityModel, fit_quality, judge_quality
 from armazem.llm.repeated_passages import remove_repeated_passages
+from armazem.llm.toxicity import fit_toxicity, score_toxicity
 from armazem.llm.url_filter import filter_urls
 
 URL_RULES = (
@@ -80,12 +82,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=2, similarity=0.8)
 
 
+def _held_out():
+    """A quarter of the documents, by a hash of the id, from which nothing is learned."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a quarter of the ids is held out from learning."""
     docs = _table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    found = identify_language(docs, docs.where(~held_out))
-    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "reliable")
+    found = identify_language(docs, docs.where(~_held_out()))
+    return found.select("doc_id", _held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "reliable")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +107,18 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document and whether it is accepted."""
     return judge_quality(_table(spark, folder, "documents"), quality_model(spark, folder)).select("doc_id", "quality", "accepted")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weight of every document toward the benchmark texts, and the twentieth drawn by it."""
+    drawn = resample_to_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document with its offending sentences; a quarter of the ids is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(docs.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_toxicity(docs, model, least=0.3)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offending")
