@@ -118,7 +118,6 @@ def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document with its offending sentences; a quarter of the ids is held out from learning."""
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, _table(spark, folder, "labels").where(~_held_out()))
     scored = score_toxicity(docs, model, least=0.3)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offending")

@@ -102,6 +102,10 @@ def _telling(both: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return (bad >= LEAST_DOCUMENTS) & (bad - n * share >= LEAST_EXCESS * np.sqrt(n * share * (1 - share)))
 
 
+def _untrained() -> np.ndarray:
+    return np.append(np.zeros(1 << FEATURE_BITS), np.log(START / (1 - START)))
+
+
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weights that maximise the likelihood of the document labels, by Adam over the whole sample."""
     found: list[list[np.ndarray]] = [[], [], [], []]
@@ -111,8 +115,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kept, new in zip(found, (feature, sentence + sentences, owner + docs, piece["toxic"].to_numpy(zero_copy_only=False))):
             kept.append(new)
         docs, sentences = docs + len(piece), sentences + len(owner)
-    weights = np.zeros((1 << FEATURE_BITS) + 1)
-    weights[-1] = np.log(START / (1 - START))
+    weights = _untrained()
     if docs:
         feature, sentence, owner, toxic = map(np.concatenate, found)
         toxic = toxic.astype(bool)
@@ -137,20 +140,23 @@ def _descend(weights: np.ndarray, feature: np.ndarray, sentence: np.ndarray, own
         weights -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
 
-def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> bytes:
-    """Weights of the sentence model, from documents labelled 1 (toxic) or 0.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> bytes:
+    """Weights of the sentence model, from documents that ``labels`` marks as 1 (toxic) or 0.
 
-    At most about ``SAMPLE_DOCUMENTS`` documents and ``SAMPLE_BYTES`` bytes of text are
-    used, chosen by a hash of the text. Rows with a null text or label are not used. Without
-    labelled rows, every sentence gets the same small probability.
+    At most ``SAMPLE_DOCUMENTS`` labels are used, chosen by a hash of the id, so they can be
+    sent to the documents, and about ``SAMPLE_BYTES`` bytes of whole texts. Null texts, ids
+    and labels are not used. Without labelled documents, every sentence gets the same small
+    probability.
     """
-    rows = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isNotNull()).select(
-        F.col(text_column).cast("string").alias("text"), (F.col(label_column) > 0).alias("toxic")
-    )
-    n, size = rows.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
-    share = min(1.0, SAMPLE_DOCUMENTS / max(n, 1), SAMPLE_BYTES / max(size or 0, 1))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000))
-    return bytes(chosen.repartition(1).mapInArrow(_fit, "weights binary").first()[0])
+    known = labels.select(F.col(id_column).alias("id"), (F.col(label_column) > 0).alias("toxic")).dropna()
+    sample = known.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null")
+    rows = texts.join(F.broadcast(sample), "id")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    share = min(1.0, SAMPLE_BYTES / max(size, 1))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000)).select("text", "toxic")
+    fitted = chosen.repartition(1).mapInArrow(_fit, "weights binary").first()
+    return bytes(fitted[0]) if fitted else _untrained().astype(np.float32).tobytes()
 
 
 def _score(model: bytes, least: float):

@@ -128,7 +128,7 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     rows += [(900, None, 0, None), (901, "", 1, None), (902, " ?!\n", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string")
     known = docs.where("doc_id % 4 != 0 or doc_id % 8 = 0")
-    got = {r["doc_id"]: r for r in score_toxicity(docs, fit_toxicity(known)).collect()}
+    got = {r["doc_id"]: r for r in score_toxicity(docs, fit_toxicity(docs, known)).collect()}
     assert len(got) == len(rows)
     for i in range(400):
         assert (got[i]["score"] >= 0.3) == (i in place)
@@ -139,7 +139,6 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
 
 
 def test_toxicity_without_labels_or_rows(spark, docs):
-    unlabelled = spark.createDataFrame([("text", None)], "text string, toxic int")
-    model = fit_toxicity(unlabelled)
+    model = fit_toxicity(docs, spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int"))
     assert score_toxicity(docs, model).where("score >= 0.3").count() == 0
     assert score_toxicity(docs.limit(0), model).count() == 0
