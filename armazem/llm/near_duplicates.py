@@ -11,7 +11,8 @@
    buckets still hold several groups then meet again, now over their rarest shingles:
    similar sets must have one of these in common, while texts that only share a
    common passage do not. All such pairs of two groups are compared, except those
-   that set sizes or a few bits of every MinHash rule out.
+   that set sizes, the places of the shared shingle or a few bits of every MinHash
+   rule out.
 4. A compared pair is read in batches of 16 MinHashes. After each, the pair goes as
    soon as the posterior probability that its similarity reaches the threshold is
    below ``miss``. Survivors are confirmed on their full shingle sets.
@@ -136,7 +137,7 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
 
     Two similar sets share ``percent`` of the larger one, and 2p / (1 + p) of the smaller,
     so they cannot differ in all of the rest and one more. ``inner`` marks the shingles
-    that are enough for the smaller set.
+    that are enough for the smaller set. ``place`` counts from the rarest on.
     """
     rows = sets.mapInArrow(_spread, "id bigint, shingle bigint")
     counted = rows.join(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
@@ -145,7 +146,17 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     ranked = counted.select("id", "shingle", "n", place.alias("place"), size.alias("size"))
     within = lambda share: F.col("place") <= F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1
     chosen = ranked.where(within(percent / 100) & (F.col("n") > 1))
-    return chosen.select("id", "shingle", within(2 * percent / (100 + percent)).alias("inner"))
+    return chosen.select("id", "shingle", "place", within(2 * percent / (100 + percent)).alias("inner"))
+
+
+def _enough_left(percent: int) -> Column:
+    """Whether a pair that meets at its first common shingle can have enough of them.
+
+    Sets are ordered alike, so all other common shingles come later in both. Meetings at a
+    later common shingle mostly fail the test, which spares repeated pairs.
+    """
+    least = F.ceil((F.col("a.n_shingles") + F.col("b.n_shingles")) * percent / (100 + percent) - 1e-6)
+    return 1 + F.least(F.col("a.n_shingles") - F.col("a.place"), F.col("b.n_shingles") - F.col("b.place")) >= least
 
 
 def _similar(percent: int):
@@ -230,7 +241,7 @@ def near_duplicates(
     possible = _may_be_similar(F.col("a.sketch"), F.col("b.sketch"), F.col("a.n_shingles"), F.col("b.n_shingles"), percent, miss)
     smaller, larger = apart.where("inner").alias("a"), apart.alias("b")
     meet = F.expr("a.shingle = b.shingle and a.label != b.label and a.n_shingles <= b.n_shingles")
-    both = smaller.join(larger, meet & possible)
+    both = smaller.join(larger, meet & _enough_left(percent) & possible)
     rest = confirmed(both.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
     groups = connected_labels(links.unionByName(rest)).select(F.col("node").alias("first"), F.col("label").alias("component_id"))
     groups = firsts.join(groups, "first", "left").select("set_a", "set_b", F.coalesce("component_id", "first").alias("component_id"))
