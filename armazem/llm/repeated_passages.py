@@ -12,6 +12,9 @@ repeated. A sketch can count too high but never too low, so no repeat is lost.
   The merged sketch has at most 2 x ``2**MOST_BITS`` bits (32 MB) and is broadcast.
   A corpus too large for it fills it up: then more windows reach the exact pass, and
   the result stays the same.
+* Of equal windows in one slice of the input, only those of the smallest id are grouped
+  with the rest of the corpus; the others are known to be repeats. So a passage that
+  stands in very many documents sends one row per slice to its group.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armazem.llm import flat
@@ -103,6 +106,17 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _later_copies(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Windows of which the same slice holds a copy with a smaller id."""
+    order = np.lexsort((ids, b, a))
+    new = np.ones(len(order), bool)
+    new[1:] = (a[order[1:]] != a[order[:-1]]) | (b[order[1:]] != b[order[:-1]])
+    first = ids[order[new]][np.cumsum(new) - 1]
+    later = np.empty(len(order), bool)
+    later[order] = ids[order] > first
+    return later
+
+
 def _suspects(size: int, bits: int, sketch):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.frombuffer(sketch.value, np.uint8).reshape(2, -1)
@@ -117,14 +131,20 @@ def _suspects(size: int, bits: int, sketch):
             for j in range(size):
                 a = flat.mix(a + w.key[start + j])
                 b = b * _SECOND + w.key[start + j]
+            b = flat.mix(b) >> np.uint64(32)
+            ids = piece["id"].to_numpy()[row]
+            sure = _later_copies(a, b, ids)
+            # Their own windows need no further comparison, so they go anywhere but to the others.
+            a[sure], b[sure] = flat.mix(ids[sure].view(np.uint64)), 0
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(a.view(np.int64)),
-                    pa.array((flat.mix(b) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    piece["id"].take(pa.array(row)),
+                    pa.array(b.astype(np.uint32).view(np.int32)),
+                    pa.array(ids),
                     pa.array((start - w.first[row]).astype(np.int32)),
+                    pa.array(sure),
                 ],
-                ["a", "b", "id", "place"],
+                ["a", "b", "id", "place", "sure"],
             )
 
     return run
@@ -188,8 +208,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     for block, part in merged.collect():
         planes[block << (BLOCK_BITS - 3) : (block + 1) << (BLOCK_BITS - 3)] = part
     sketch = spark.sparkContext.broadcast(bytes(planes))
-    suspects = texts.where("id is not null").mapInArrow(_suspects(window, bits, sketch), "a bigint, b int, id bigint, place int")
-    earliest = suspects.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    covered = suspects.join(earliest, ["a", "b"]).where("id > first").groupBy("id").agg(F.collect_list("place").alias("places"))
+    suspects = texts.where("id is not null").mapInArrow(_suspects(window, bits, sketch), "a bigint, b int, id bigint, place int, sure boolean")
+    first = F.min("id").over(Window.partitionBy("a", "b"))
+    covered = suspects.withColumn("first", first).where("sure or id > first").groupBy("id").agg(F.collect_list("place").alias("places"))
     kept = texts.join(covered, "id", "left").mapInArrow(_without(window), "id bigint, text string, n_words bigint, n_removed bigint")
     return kept.select(F.col("id").alias(id_column), F.col("text").alias(text_column), "n_words", "n_removed")

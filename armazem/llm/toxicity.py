@@ -26,7 +26,7 @@ FEATURE_BITS = 20
 #: Word beginnings of so many bytes are features beside whole words, for languages that inflect.
 BEGINNINGS = (4, 5, 6, 8)
 #: Bounds of the labelled sample that the model is fitted on.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 12_000, 48 << 20
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 12_000, 32 << 20
 #: A feature is kept if it stands in so many toxic documents of the sample, and so many
 #: standard deviations more than chance would have.
 LEAST_DOCUMENTS, LEAST_EXCESS = 3, 4.0
