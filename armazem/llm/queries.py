@@ -19,7 +19,7 @@ from armazem.llm.licenses import scan_licenses
 from armazem.llm.line_templates import drop_recurring_lines
 from armazem.llm.near_duplicates import near_duplicates
 from armazem.llm.pieces import encode_pieces
-from armazem.llm.quality import QualityModel, fit_quality, judge_quality
+from armazem.llm.quality import fit_quality, judge_quality
 from armazem.llm.repeated_passages import remove_repeated_passages
 from armazem.llm.toxicity import fit_toxicity, score_toxicity
 from armazem.llm.url_filter import filter_urls
@@ -43,10 +43,10 @@ def read_piece_model(name: str = "piece_bpe_32k.model") -> bytes:
         return file.read()
 
 
-def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+def quality_model(spark: SparkSession, folder: str) -> bytes:
     """Classifier fitted on the labelled documents: good means high quality and not toxic."""
     labels = _table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    return fit_quality(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_quality(_table(spark, folder, "documents"), labels)
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,23 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armazem.llm import flat
+from armazem.llm.learning import FEATURE_BITS, descend, distinct_values, labelled_sample, log_odds, telling, untrained, word_features
 
-FEATURE_BITS = 20
-#: Word beginnings of so many bytes are features beside whole words, for languages that inflect.
-BEGINNINGS = (4, 5, 6, 8)
-#: Bounds of the labelled sample that the model is fitted on.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 12_000, 32 << 20
-#: A feature is kept if it stands in so many toxic documents of the sample, and so many
-#: standard deviations more than chance would have.
-LEAST_DOCUMENTS, LEAST_EXCESS = 3, 4.0
-STEPS, RATE = 100, 0.15
-#: Prior variance of a weight.
-VARIANCE = 4.0
 #: Probability that a sentence without any known word makes its document toxic.
 START = 1e-3
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
-_MARKS = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
 
 
 def _sentences(w: flat.Words) -> np.ndarray:
@@ -55,108 +44,49 @@ def _sentences(w: flat.Words) -> np.ndarray:
     return np.cumsum(new) - 1
 
 
-def _features(w: flat.Words) -> list[np.ndarray]:
-    """Keys of all words, then of their beginnings of each size; 0 where a word is too short."""
-    start = w.start.copy()
-    for _ in range(3):
-        start += _MARKS[w.data[start]] & (start < w.end - 1)
-    key, found = np.zeros(len(start), np.uint64), [w.key]
-    for k in range(max(BEGINNINGS)):
-        key = (key << np.uint64(8)) | w.data[np.minimum(start + k, len(w.data) - 1)]
-        if k + 1 in BEGINNINGS:
-            found.append(np.where(start + k < w.end, flat.mix(key + np.uint64(k)), np.uint64(0)))
-    return found
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.diff(values, prepend=-1) > 0]
-
-
 def _read(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Features (of those ``wanted``) and the sentence of each, every one once a sentence; the text and the first word of each sentence."""
     w = flat.words(pc.utf8_lower(texts), bare=True)
     sentence = _sentences(w)
     found = [np.zeros(0, np.int64)]
-    for key in _features(w) if len(w.key) else ():
+    for key in word_features(w) if len(w.key) else ():
         feature = (key >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
         kept = key > 0 if wanted is None else wanted[feature] & (key > 0)
         found.append((sentence[kept] << FEATURE_BITS) | feature[kept])
-    both = _distinct(np.concatenate(found))
+    both = distinct_values(np.concatenate(found))
     first = np.flatnonzero(np.diff(sentence, prepend=-1))
     row = np.repeat(np.arange(len(texts)), np.diff(w.first))
     return both & ((1 << FEATURE_BITS) - 1), both >> FEATURE_BITS, row[first], first
 
 
-def _harm(weights: np.ndarray, feature: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
-    """Log-odds of each of ``n`` sentences; the last weight is the constant."""
-    return weights[-1] + np.bincount(sentence, weights[feature], minlength=n)
-
-
-def _telling(both: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which features stand in clearly more toxic documents than chance would have."""
-    feature, doc = both & ((1 << FEATURE_BITS) - 1), both >> FEATURE_BITS
-    n = np.bincount(feature, minlength=1 << FEATURE_BITS)
-    bad = np.bincount(feature, toxic[doc], minlength=1 << FEATURE_BITS)
-    share = toxic.mean()
-    return (bad >= LEAST_DOCUMENTS) & (bad - n * share >= LEAST_EXCESS * np.sqrt(n * share * (1 - share)))
-
-
-def _untrained() -> np.ndarray:
-    return np.append(np.zeros(1 << FEATURE_BITS), np.log(START / (1 - START)))
-
-
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weights that maximise the likelihood of the document labels, by Adam over the whole sample."""
     found: list[list[np.ndarray]] = [[], [], [], []]
     docs = sentences = 0
     for piece in flat.slices(batches, "text"):
         feature, sentence, owner, _ = _read(piece["text"])
-        for kept, new in zip(found, (feature, sentence + sentences, owner + docs, piece["toxic"].to_numpy(zero_copy_only=False))):
+        for kept, new in zip(found, (feature, sentence + sentences, owner + docs, piece["label"].to_numpy(zero_copy_only=False))):
             kept.append(new)
         docs, sentences = docs + len(piece), sentences + len(owner)
-    weights = _untrained()
+    weights = untrained(START)
     if docs:
         feature, sentence, owner, toxic = map(np.concatenate, found)
         toxic = toxic.astype(bool)
-        telling = _telling(_distinct((owner[sentence] << FEATURE_BITS) | feature), toxic)
-        feature, sentence = feature[telling[feature]], sentence[telling[feature]]
-        _descend(weights, feature, sentence, owner, toxic)
+        known = telling(distinct_values((owner[sentence] << FEATURE_BITS) | feature), toxic)
+        feature, sentence = feature[known[feature]], sentence[known[feature]]
+        descend(weights, feature, sentence, owner, toxic)
     yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["weights"])
 
 
-def _descend(weights: np.ndarray, feature: np.ndarray, sentence: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> None:
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, STEPS + 1):
-        odds = _harm(weights, feature, sentence, len(owner))
-        # -log(probability that the document is harmless) is a sum over its sentences.
-        total = np.bincount(owner, np.logaddexp(0, odds), minlength=len(toxic))
-        pull = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-9, 500)), 1.0)
-        slope = pull[owner] / (1 + np.exp(-odds)) / len(toxic)
-        gradient = np.append(np.bincount(feature, slope[sentence], minlength=len(weights) - 1), slope.sum())
-        gradient[:-1] += weights[:-1] / (VARIANCE * len(toxic))
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient**2 - square)
-        weights -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> bytes:
     """Weights of the sentence model, from documents that ``labels`` marks as 1 (toxic) or 0.
 
-    At most ``SAMPLE_DOCUMENTS`` labels are used, chosen by a hash of the id, so they can be
-    sent to the documents, and about ``SAMPLE_BYTES`` bytes of whole texts. Null texts, ids
-    and labels are not used. Without labelled documents, every sentence gets the same small
-    probability.
+    They are sampled as :func:`~armazem.llm.learning.labelled_sample` says. Without labelled
+    documents, every sentence gets the same small probability.
     """
-    known = labels.select(F.col(id_column).alias("id"), (F.col(label_column) > 0).alias("toxic")).dropna()
-    sample = known.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null")
-    rows = texts.join(F.broadcast(sample), "id")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    share = min(1.0, SAMPLE_BYTES / max(size, 1))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000)).select("text", "toxic")
+    chosen = labelled_sample(docs, labels, id_column, text_column, label_column)
     fitted = chosen.repartition(1).mapInArrow(_fit, "weights binary").first()
-    return bytes(fitted[0]) if fitted else _untrained().astype(np.float32).tobytes()
+    return bytes(fitted[0]) if fitted else untrained(START).astype(np.float32).tobytes()
 
 
 def _score(model: bytes, least: float):
@@ -165,7 +95,7 @@ def _score(model: bytes, least: float):
         kind = pa.struct([("sentence", pa.int32()), ("probability", pa.float64()), ("text", pa.string())])
         for piece in flat.slices(batches, "text"):
             feature, sentence, owner, first = _read(piece["text"], weights[:-1] != 0)
-            odds = _harm(weights, feature, sentence, len(owner))
+            odds = log_odds(weights, feature, sentence, len(owner))
             score = -np.expm1(-np.bincount(owner, np.logaddexp(0, odds), minlength=len(piece)))
             probability = 1 / (1 + np.exp(-odds))
             blamed: list[list[dict]] = [[] for _ in range(len(piece))]

@@ -6,6 +6,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from armazem.llm.licenses import scan_licenses
 from armazem.llm.line_templates import drop_recurring_lines
 from armazem.llm.near_duplicates import least_matches, near_duplicates
 from armazem.llm.pieces import encode_pieces
-from armazem.llm.quality import fit_quality, judge_quality
+from armazem.llm.learning import log_odds
+from armazem.llm.quality import _read, fit_quality, judge_quality
 from armazem.llm.repeated_passages import remove_repeated_passages
 from armazem.llm.url_filter import filter_urls
 
@@ -199,12 +202,29 @@ def test_blocked_sections_do_not_spread_on_large_hosts(spark):
 
 def test_quality_learns_and_keeps_every_row(spark, docs):
     pick = random.Random(2)
-    rows = [(f"{' '.join(pick.choices(['clear', 'useful', 'prose', 'about', 'rivers'], k=12))}", 1) for _ in range(60)]
-    rows += [(f"{' '.join(pick.choices(['buy', 'cheap', 'pills', 'now', 'about'], k=12))}", 0) for _ in range(60)]
-    model = fit_quality(spark.createDataFrame(rows, "text string, good int"))
-    made = spark.createDataFrame([(1, "useful prose about rivers", "a", "en"), (2, "buy cheap pills now", "a", "en")], "doc_id long, text string, source string, lang string")
+    rows = [(i, " ".join(pick.choices(["clear", "useful", "prose", "about", "rivers"], k=12)), 1) for i in range(60)]
+    rows += [(i, " ".join(pick.choices(["buy", "cheap", "pills", "now", "about"], k=12)), 0) for i in range(60, 120)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, good int")
+    model = fit_quality(known, known)
+    # Columns of the result's names are replaced.
+    schema = "doc_id long, text string, source string, lang string, quality string, accepted string, id long"
+    made = spark.createDataFrame([(1, "useful prose about rivers", "a", "en", "x", "y", 3), (2, "buy cheap pills now", "a", "en", None, None, 4)], schema)
     assert {r["doc_id"]: r["accepted"] for r in judge_quality(made, model).collect()} == {1: True, 2: False}
     assert judge_quality(docs, model).count() == docs.count()
+    assert judge_quality(docs.limit(0), model).count() == 0
+    unlabelled = fit_quality(known, known.where("good is null"))
+    assert judge_quality(made, unlabelled).where("accepted").count() == 2
+
+
+def test_a_single_document_is_not_judged_by_itself(spark):
+    pick = random.Random(6)
+    rows = [(i, " ".join(pick.choices(["buy", "now", "about"] if i % 2 else ["clear", "prose", "about"], k=9)), i % 2, f"s{i % 4}") for i in range(80)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, bad int, source string").selectExpr("*", "1 - bad as good", "'en' as lang")
+    model = fit_quality(known, known)
+    alone = spark.createDataFrame([(100, "now about prose", "own", "en"), (101, None, None, None)], "doc_id long, text string, source string, lang string")
+    judged = judge_quality(known.select(*alone.columns).unionByName(alone), model)
+    text_only = 1 / (1 + np.exp(log_odds(np.frombuffer(model, np.float32).astype(float), *_read(pa.array(["now about prose"])), 1)))
+    assert judged.where("doc_id = 100").first()["quality"] == pytest.approx(text_only[0], abs=1e-6)
 
 
 def test_empty_tables(spark, docs):
