@@ -29,7 +29,8 @@ def _chosen(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return judge_quality(docs, quality_model(spark, folder)).where("accepted").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text", "source", "lang")
+    return judge_quality(rows, quality_model(spark, folder)).where("accepted").select("document.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
