@@ -27,6 +27,8 @@ from armazem.session import cut_lineage
 START = 0.05
 #: Site tables up to this many rows are broadcast; larger ones are joined by shuffle.
 BROADCAST_SITES = 100_000
+#: Bytes of text judged at once.
+SLICE_BYTES = 1 << 19
 _RARE_MARKS = MARKS & ~np.isin(np.arange(256), list(b".,;:!?'\"-()"))
 _CAPITALS = np.array([ord("A") <= b <= ord("Z") for b in range(256)])
 _DIGITS = np.array([ord("0") <= b <= ord("9") for b in range(256)])
@@ -89,19 +91,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     return bytes(fitted[0]) if fitted else untrained(START).astype(np.float32).tobytes()
 
 
-def _judge(model: bytes):
+def _judge(model: bytes, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.frombuffer(model, np.float32).astype(float)
-        for piece in flat.slices(batches, "_text"):
-            odds = log_odds(weights, *_read(piece["_text"], weights[:-1] != 0), len(piece))
-            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(1 / (1 + np.exp(odds)))], [*piece.schema.names, "_p"])
+        wanted = weights[:-1] != 0
+        for batch in batches:
+            texts = batch["_doc"].field(column).cast(pa.string())
+            probability = [np.zeros(0)]
+            for piece in flat.slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", SLICE_BYTES):
+                probability.append(1 / (1 + np.exp(log_odds(weights, *_read(piece["text"], wanted), len(piece)))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(probability))], [*batch.schema.names, "_p"])
 
     return run
 
 
-def _probability(rows: DataFrame, model: bytes) -> DataFrame:
-    """Add ``_p``, the probability that ``_text`` is good."""
-    return rows.mapInArrow(_judge(model), T.StructType([*rows.schema.fields, T.StructField("_p", T.DoubleType())]))
+def _probability(rows: DataFrame, model: bytes, column: str) -> DataFrame:
+    """Add ``_p``, the probability that the text in ``_doc`` is good."""
+    return rows.mapInArrow(_judge(model, column), T.StructType([*rows.schema.fields, T.StructField("_p", T.DoubleType())]))
 
 
 def judge_quality(
@@ -122,9 +128,9 @@ def judge_quality(
     """
     key = lambda column: F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("quality", "accepted")]
-    keyed = docs.select(F.struct(*kept).alias("_doc"), key(site_column).alias("_site"), key(path_column).alias("_path"), F.col(text_column).cast("string").alias("_text"))
+    keyed = docs.select(F.struct(*kept).alias("_doc"), key(site_column).alias("_site"), key(path_column).alias("_path"))
     paths = cut_lineage(
-        _probability(keyed.select("_site", "_path", "_text"), model)
+        _probability(keyed.select("_site", "_path", F.struct(F.col("_doc")[text_column].alias(text_column)).alias("_doc")), model, text_column)
         .groupBy("_site", "_path").agg(F.count(F.lit(1)).alias("_n"), F.sum("_p").alias("_good"))
     )
     sites = paths.groupBy("_site").agg(F.sum("_n").alias("_site_n"), F.sum("_good").alias("_site_good"))
@@ -142,7 +148,7 @@ def judge_quality(
     records = paths.join(sites, "_site")
     if paths.count() <= BROADCAST_SITES:
         records = F.broadcast(records)
-    scored = _probability(keyed, model).drop("_text").join(records, ["_site", "_path"])
+    scored = _probability(keyed, model, text_column).join(records, ["_site", "_path"])
     p = F.col("_p")
     site_mean = (F.col("_site_good") - p + strength * mean) / (F.col("_site_n") - 1 + strength)
     path_mean = (F.col("_good") - p + strength * site_mean) / (F.col("_n") - 1 + strength)
