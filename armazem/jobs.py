@@ -38,6 +38,7 @@ from armazem.plans import sales as V
 from armazem.plans.conformed import calendar_rows
 from armazem.plans.cycle import Interrupted, load_cycle
 from armazem.plans.history import dedupe_changes, district_history, load_district_history
+from armazem.plans.replay import load_store_catalogue, replay_sales
 from armazem.plans.stages import DEFAULT_CUTOFF, Stages
 from armazem.session import cut_lineage, new_folder
 from armazem.sources import store_csv
@@ -352,7 +353,7 @@ def scd4_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     wh.append("dimcliente", st.online.dimension, run)
     wh.save_identity(st.online.resolution.registry, st.online.resolution.high_water, C.online_crosswalk(st.online.rows), run)
     wh.publish(run, DEFAULT_CUTOFF)
-    return load_district_history(spark, st.src.mudancas_distrito, st.src.concelhos, wh.root).history
+    return load_district_history(spark, st.src.mudancas_distrito, st.src.concelhos, wh.root).where("change = 'added'").drop("change")
 
 
 def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,11 +461,14 @@ def load_cycle_initial(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns and row count of every warehouse table, created before a first load and again after it."""
+    """Columns and row count of every warehouse table, read by name after a first load into created tables."""
     wh = initial_warehouse(spark, folder)
     wh.create()
-    tables = {t: wh.read(t) for t in WAREHOUSE_TABLES}
-    rows = [(t, ", ".join(c for c in df.columns if c != "_id"), df.count()) for t, df in tables.items()]
+    wh.register_views()
+    rows = []
+    for name in WAREHOUSE_TABLES:
+        table = spark.table(name)
+        rows.append((name, ", ".join(c for c in table.columns if c != "_id"), table.count()))
     return spark.createDataFrame(rows, "table_name string, column_names string, rows long")
 
 
@@ -519,6 +523,13 @@ def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return _path_run(spark, folder, frozenset({"store", "reviews"})).read("tfreviews")
 
 
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale facts recovered from the quarantine once the store catalogue has brought their products."""
+    wh, src = _path_run(spark, folder, frozenset({"online"})), Sources(spark, folder)
+    load_store_catalogue(spark, src, wh.root)
+    return replay_sales(spark, src, wh.root)
+
+
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every row rejected by a first cycle, with entity and first failing rule."""
     q = initial_warehouse(spark, folder).read_quarantine()

@@ -8,7 +8,9 @@ its own run id and publishes the run last.
 
 Store history is loaded only while the sales fact is empty (the first
 cycle); later cycles extract online sales and reviews strictly between each
-fact's high-water date and the cutoff.
+fact's high-water date and the cutoff. With a look-back they begin so many
+days earlier, for rows that were entered after later-dated ones had been
+loaded; rows that are stored or quarantined already are skipped.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions.dates import parse_event_date
-from armazem.operators.incremental import as_date, high_watermark, needs_backfill, reviews_delta, sales_delta
+from armazem.operators.incremental import FLOOR_DATE, as_date, high_watermark, needs_backfill, reviews_delta, sales_delta
 from armazem.operators.merge import new_rows
 from armazem.operators.quality import constraint_flags
 from armazem.plans import customers as C
@@ -47,6 +49,7 @@ class CycleResult:
     cutoff: dt.date
     added: dict[str, int] = field(default_factory=dict)
     audit: list[tuple[str, str, int]] = field(default_factory=list)
+    marks: dict[str, dt.date] = field(default_factory=dict)  # high-water date of each fact before the cycle
 
 
 def _payload(df: DataFrame, exclude: tuple[str, ...] = ()) -> F.Column:
@@ -78,13 +81,14 @@ class CycleFrames:
     initial: bool
     extracted: dict[str, DataFrame | int]  # rows, or their number where it is known
     loaded: dict[str, DataFrame]
+    marks: dict[str, dt.date]
 
 
 ALL_PATHS = frozenset({"online", "store", "reviews"})
 
 
 def plan_cycle(
-    spark: SparkSession, src: Sources, wh: Warehouse, cutoff: dt.date, paths: frozenset[str] = ALL_PATHS
+    spark: SparkSession, src: Sources, wh: Warehouse, cutoff: dt.date, paths: frozenset[str] = ALL_PATHS, look_back_days: int = 0
 ) -> CycleFrames:
     """Build the rows one cycle appends, against the published warehouse state.
 
@@ -92,6 +96,7 @@ def plan_cycle(
     while the sales fact is empty) and 'reviews'. Customer, product, zone and
     calendar rows are built for whichever paths run.
     """
+    look_back = dt.timedelta(days=look_back_days)
     runs = wh.published_runs()
     stored = {t: wh.read(t, runs) for t in TABLES}
     stored_q = wh.read_quarantine(runs)
@@ -105,6 +110,8 @@ def plan_cycle(
     with_store = initial and "store" in paths
     online_mark = high_watermark(tfvendas, "data", F.col("fonte_id") == V.ONLINE)
     review_mark = high_watermark(stored["tfreviews"], "data")
+    marks = {"tfvendas": online_mark, "tfreviews": review_mark}
+    online_from, reviews_from = (max(mark, FLOOR_DATE + look_back) - look_back for mark in marks.values())
 
     # Customers: stored online ids keep their SK; new ones are resolved.
     known = xwalk_stored.where(F.col("source") == "online")
@@ -164,7 +171,7 @@ def plan_cycle(
     zones_all = stored["dimzona"].unionByName(zones_new)
 
     # Online sales in the window (an empty window when the path is off).
-    headers = sales_delta(src.vendas, online_mark, cutoff if "online" in paths else online_mark)
+    headers = sales_delta(src.vendas, online_from, cutoff if "online" in paths else online_from)
     stubs = C.stub_unknown_customers(headers, xwalk, hw2)
     hw3 = hw2 + stubs.count()
     # Customers without a dimension row (nameless or unknown) count as having no key.
@@ -194,7 +201,7 @@ def plan_cycle(
         dates.append(store.select(parse_event_date("data").alias("data")))
 
     # Reviews in the window, skipping those a published run already handled.
-    delta = reviews_delta(src.reviews, review_mark, cutoff)
+    delta = reviews_delta(src.reviews, reviews_from, cutoff)
     if "reviews" not in paths:
         delta = delta.where(F.lit(False))
     handled = stored["dimfeedback"].select("_id").unionByName(
@@ -211,7 +218,8 @@ def plan_cycle(
     cal_new = cut_lineage(dim_calendar(observed_dates(dates), stored["dimcalendario"]))
 
     fact_rows = facts[0] if len(facts) == 1 else facts[0].unionByName(facts[1])
-    fact_rows = new_rows(fact_rows, tfvendas, ["fonte_id", "venda_id", "produto_id"])
+    # A sale keeps its date, so only stored facts of the window can hold the same key.
+    fact_rows = new_rows(fact_rows, tfvendas.where(F.col("data") > F.lit(online_from)), ["fonte_id", "venda_id", "produto_id"])
     dim_c = dim_c_online if dim_c_store is None else dim_c_online.unionByName(dim_c_store)
 
     tables = {
@@ -237,7 +245,7 @@ def plan_cycle(
         loaded["venda_loja"] = tables["tfvendas"].where(F.col("fonte_id") == V.STORE)
     loaded["venda_online"] = tables["tfvendas"].where(F.col("fonte_id") == V.ONLINE)
     loaded["review"] = tables["tfreviews"]
-    return CycleFrames(tables, quarantine, registry2, hw3, xwalk, initial, extracted, loaded)
+    return CycleFrames(tables, quarantine, registry2, hw3, xwalk, initial, extracted, loaded, marks)
 
 
 def enforce_constraints(
@@ -293,17 +301,20 @@ def load_cycle(
     run_id: str | None = None,
     stop_after: str | None = None,
     paths: frozenset[str] = ALL_PATHS,
+    look_back_days: int = 0,
 ) -> CycleResult:
     """Run one cycle into the warehouse at ``root`` and publish it.
 
     ``stop_after`` names a table after whose write the cycle stops without
     publishing (a controlled interruption; the next cycle starts over).
+    ``look_back_days`` also loads sales and reviews dated up to so many days
+    before the stored high-water dates, where they were entered late.
     """
     cutoff_d = as_date(cutoff)
     run = run_id or new_run_id()
     wh = Warehouse(spark, root)
     wh.create()
-    frames = plan_cycle(spark, src, wh, cutoff_d, paths)
+    frames = plan_cycle(spark, src, wh, cutoff_d, paths, look_back_days)
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     added = {}
     for t in WRITE_ORDER:
@@ -319,4 +330,18 @@ def load_cycle(
     audit = audit_rows(frames, counts)
     wh.save_audit(audit, run)
     wh.publish(run, cutoff_d)
-    return CycleResult(run, frames.initial, cutoff_d, added, audit)
+    return CycleResult(run, frames.initial, cutoff_d, added, audit, frames.marks)
+
+
+def late_rows(wh: Warehouse, cycle: CycleResult) -> DataFrame:
+    """Facts that a cycle appended although they are dated on or before the mark it started from.
+
+    Returns ``fact_name``, ``source_key`` ('venda_id:produto_id', or the ``_id`` of the
+    review) and ``data``.
+    """
+    before = lambda fact: wh.read(fact, [cycle.run_id]).where(F.col("data") <= F.lit(cycle.marks[fact]))
+    sales = before("tfvendas").where(F.col("fonte_id") == V.ONLINE)
+    reviews = before("tfreviews").join(wh.read("dimfeedback", [cycle.run_id]), "feedback_id")
+    return sales.select(F.lit("tfvendas").alias("fact_name"), _key("venda_id", "produto_id").alias("source_key"), "data").unionByName(
+        reviews.select(F.lit("tfreviews").alias("fact_name"), F.col("_id").alias("source_key"), "data")
+    )

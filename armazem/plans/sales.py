@@ -110,7 +110,14 @@ def fact_sales_online(
         )
     else:
         raise ValueError(f"unknown grain {grain!r}")
-    facts = facts.join(keys, "cliente_id", "left")
+    return judge_online_lines(facts, keys, products, cust_zones, save)
+
+
+def judge_online_lines(
+    lines: DataFrame, keys: DataFrame, products: DataFrame, cust_zones: DataFrame, save: bool = False
+) -> OnlineFacts:
+    """Turn counted lines ``(venda_id, produto_id, data, cliente_id, quantidade)`` into facts or rejects."""
+    facts = lines.join(keys, "cliente_id", "left")
     prod = products.select("produto_id", F.col("preco").alias("precounitario"), F.lit(True).alias("_found"))
     facts = facts.join(prod, "produto_id", "left")
     facts = facts.join(cust_zones.select("cliente_id", "zona_id"), "cliente_id", "left")

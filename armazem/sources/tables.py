@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from armazem.operators.conform import conform_columns
+from armazem.sources.store_csv import read_export_files
+
 S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.BooleanType()
 # Change-feed times are wall-clock values without a zone; reading them as
 # timestamp_ntz keeps their calendar day independent of the session time zone.
@@ -58,14 +61,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy handle on the source tables of one load."""
+    """Lazy handle on the source tables of one load.
+
+    Tables given as DataFrames take the place of those in ``folder``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.given = given or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return self.given[name] if name in self.given else read_table(self.spark, self.folder, name)
 
     @cached_property
     def clientes(self) -> DataFrame:
@@ -144,3 +151,27 @@ def read_review_documents(spark: SparkSession, path: str, multiline: bool = True
     oid = F.get_json_object(F.col("_id"), "$.$oid")
     return docs.withColumn("_id", F.coalesce(oid, F.col("_id")))
 
+
+
+#: Tables of the shop database, whose column names differ between deliveries.
+SHOP_TABLES = ("clientes", "produtos", "vendas", "venda_produto")
+
+
+def delivered_sources(spark: SparkSession, shop: str, exports: str, reviews: str, reference: str) -> Sources:
+    """The sources of a load from the files that the systems deliver.
+
+    ``shop`` holds one Parquet dataset per table of the shop database, under any of the
+    column names in :data:`~armazem.operators.conform.ONLINE_ALIASES`; ``exports`` is the
+    folder of the store CSV files, ``reviews`` a JSON file with an array of documents (or a
+    folder of them), and ``reference`` the folder of the small reference tables. Anything
+    missing is an error at once, never an empty source.
+    """
+    given = {
+        "vendas_loja": read_export_files(spark, exports),
+        "reviews": read_review_documents(spark, reviews),
+    }
+    for name in SHOP_TABLES:
+        fields = SCHEMAS[name].fields
+        table = conform_columns(spark.read.parquet(f"{shop.rstrip('/')}/{name}.parquet"), [f.name for f in fields])
+        given[name] = table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+    return Sources(spark, reference, given)

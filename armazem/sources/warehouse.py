@@ -4,6 +4,8 @@ Layout below the warehouse root:
 
 * ``tables/<name>/run_id=<id>/``   the rows each run appended to a table
 * ``quarantine/entity=<e>/run_id=<id>/``   rejected rows with their reason
+* ``closed/run_id=<id>/``   rejects that a later run has loaded or judged anew
+* ``district_days/run_id=<id>/``   the last known district of a customer on a day
 * ``registry/run_id=<id>/``, ``crosswalk/run_id=<id>/``   identity snapshots
 * ``audit/run_id=<id>/``   per-stage row counts
 * ``runs/``   one row per published run, written last
@@ -67,8 +69,13 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "dimclientehistorico": ("cliente_id", "data_inicio", "data_fim"),
 }
 
-# Tables whose rows a later run may replace (the customer's current district).
-VERSIONED = frozenset({"dimcliente"})
+# Tables whose rows a later run may replace or withdraw, with the key that tells which row is meant.
+VERSIONED: dict[str, tuple[str, ...]] = {
+    "dimcliente": ("cliente_id",),
+    "dimclientehistorico": ("cliente_id", "data_inicio"),
+}
+#: Helper column of versioned tables: true where a run withdraws the row of that key.
+WITHDRAWN = "withdrawn"
 
 # Foreign keys: fact column -> (dimension, dimension column).
 FOREIGN_KEYS: dict[str, dict[str, tuple[str, str]]] = {
@@ -91,6 +98,15 @@ FOREIGN_KEYS: dict[str, dict[str, tuple[str, str]]] = {
 QUARANTINE = _schema(
     ("source_key", S), ("reason", S), ("payload", S), ("rejected_at", T.TimestampType()), ("entity", S), ("run_id", S)
 )
+CLOSED = T.StructType(
+    [T.StructField("entity", S), T.StructField("source_key", S), T.StructField("rejected_run", S), T.StructField("run_id", S)]
+)
+DISTRICT_DAYS = T.StructType(
+    [
+        T.StructField("sk", L), T.StructField("dia", D), T.StructField("distrito", S),
+        T.StructField("alterado_em", T.TimestampNTZType()), T.StructField("mudanca_id", L), T.StructField("run_id", S),
+    ]
+)
 REGISTRY = T.StructType(
     [T.StructField("key_type", S), T.StructField("key_value", S), T.StructField("sk", L), T.StructField("run_id", S)]
 )
@@ -147,19 +163,40 @@ class Warehouse:
 
         Versioned tables keep, per key, the row of the latest published run.
         """
-        df = self._published(self._read(f"{self.root}/tables/{table}", _with_run(TABLES[table])), runs)
+        path = f"{self.root}/tables/{table}"
         if table not in VERSIONED:
-            return df.drop("run_id")
+            return self._published(self._read(path, _with_run(TABLES[table])), runs).drop("run_id")
+        schema = T.StructType([*TABLES[table].fields, T.StructField(WITHDRAWN, T.BooleanType())])
+        df = self._published(self._read(path, _with_run(schema)), runs)
         order = self._read(f"{self.root}/runs", RUNS).select("run_id", "published_at")
-        keys = list(PRIMARY_KEYS[table])
-        rest = [c for c in TABLES[table].fieldNames() if c not in keys]
+        keys = list(VERSIONED[table])
+        rest = [c for c in schema.fieldNames() if c not in keys]
         # Unpublished runs have no marker, so they sort first and never win.
         dated = df.join(F.broadcast(order), "run_id", "left")
         latest = dated.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct("published_at", "run_id")).alias("_row"))
-        return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
+        kept = latest.where(~F.coalesce(F.col(f"_row.{WITHDRAWN}"), F.lit(False)))
+        return kept.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in TABLES[table].fieldNames()])
+
+    def register_views(self) -> None:
+        """Make every table queryable by its name in this session's SQL.
+
+        The views show the runs published so far; register again after a load.
+        """
+        runs = self.published_runs()
+        for table in TABLES:
+            self.read(table, runs).createOrReplaceTempView(table)
 
     def read_quarantine(self, runs: list[str] | None = None) -> DataFrame:
-        return self._published(self._read(f"{self.root}/quarantine", QUARANTINE), runs)
+        """Open rejects: those that no later run has loaded or judged anew."""
+        runs = self.published_runs() if runs is None else runs
+        closed = self._published(self._read(f"{self.root}/closed", CLOSED), runs)
+        closed = closed.select("entity", "source_key", F.col("rejected_run").alias("run_id"))
+        rejects = self._published(self._read(f"{self.root}/quarantine", QUARANTINE), runs)
+        return rejects.join(closed, ["entity", "source_key", "run_id"], "left_anti").select(*QUARANTINE.fieldNames())
+
+    def read_district_days(self) -> DataFrame:
+        """Each customer's district on the days for which a change message came."""
+        return self._published(self._read(f"{self.root}/district_days", DISTRICT_DAYS)).drop("run_id")
 
     def _latest_snapshot(self, path: str, schema: T.StructType) -> DataFrame:
         """Rows of the newest published run that wrote a snapshot at ``path``."""
@@ -193,8 +230,14 @@ class Warehouse:
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/run_id=none")
 
     def append(self, table: str, df: DataFrame, run_id: str) -> None:
-        """Append rows to a table under the run's partition (an empty frame writes nothing visible)."""
+        """Append rows to a table under the run's partition (an empty frame writes nothing visible).
+
+        Rows of a versioned table replace the stored row of their key, or remove it where a
+        column ``withdrawn`` says so.
+        """
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[table].fields]
+        if table in VERSIONED:
+            cols.append(F.col(WITHDRAWN) if WITHDRAWN in df.columns else F.lit(False).alias(WITHDRAWN))
         out = df.select(*cols).withColumn("run_id", F.lit(run_id))
         out.write.mode("append").partitionBy("run_id").parquet(f"{self.root}/tables/{table}")
 
@@ -205,6 +248,15 @@ class Warehouse:
         )
         out.write.mode("append").partitionBy("entity", "run_id").parquet(f"{self.root}/quarantine")
 
+    def close_rejects(self, rejects: DataFrame, run_id: str) -> None:
+        """Take rejects ``(entity, source_key, run_id)`` out of the open quarantine."""
+        out = rejects.select("entity", "source_key", F.col("run_id").alias("rejected_run"), F.lit(run_id).alias("run_id"))
+        out.write.mode("append").partitionBy("run_id").parquet(f"{self.root}/closed")
+
+    def save_district_days(self, days: DataFrame, run_id: str) -> None:
+        out = days.select(*DISTRICT_DAYS.fieldNames()[:-1]).withColumn("run_id", F.lit(run_id))
+        out.write.mode("append").partitionBy("run_id").parquet(f"{self.root}/district_days")
+
     def save_identity(self, registry: DataFrame, high_water: int, crosswalk: DataFrame, run_id: str) -> None:
         """One registry snapshot (with its high-water row) and one crosswalk snapshot per run."""
         hw = self.spark.createDataFrame([("high_water", None, int(high_water))], "key_type string, key_value string, sk long")
