@@ -171,7 +171,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     the last path segment. A missing path raises.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("ficheiro"), "value"
+        # Spark gives the name as part of a URL, in which a plus sign stands for itself.
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("ficheiro"), "value"
     )
     lines = files.select(
         "ficheiro",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armazem import jobs
+from armazem.plans import sales as V
 from armazem.plans.history import DistrictHistory
 from armazem.plans.reports import report_sales_by_past_district
 
@@ -79,6 +80,68 @@ def test_frequent_term_counts(spark, small):
     assert all(term in got for term, c in true.items() if c > n / 100)
 
 
+def _totals(rows, name):
+    """Revenue, units, sales and customers of the sale rows under each ``name(row)``."""
+    groups = defaultdict(list)
+    for r in rows:
+        groups[name(r)].append(r)
+    return {
+        key: (
+            sum(r["quantidade"] * r["precounitario"] for r in own), sum(r["quantidade"] for r in own),
+            len({(r["fonte_id"], r["venda_id"]) for r in own}), len({r["cliente_id"] for r in own}),
+        )
+        for key, own in groups.items()
+    }
+
+
+def test_geography_and_age_bands(spark, small, wh):
+    sales = wh.read("tfvendas").collect()
+    district = {r["zona_id"]: r["distrito"] for r in wh.read("dimzona").collect()}
+    got = {r["distrito"]: (r["revenue"], r["units"], r["sales"], r["customers"]) for r in jobs.report_geography(spark, small).collect()}
+    assert got == _totals(sales, lambda r: district[r["zona_id"]])
+
+    born = {r["cliente_id"]: r["data_nascimento"] for r in wh.read("dimcliente").collect()}
+
+    def band(r):
+        day, birth = r["data"], born[r["cliente_id"]]
+        age = day.year - birth.year - ((day.month, day.day) < (birth.month, birth.day))
+        edges = [25, 35, 45, 55, 65]
+        place = sum(age >= edge for edge in edges)
+        return ["<25", "25-34", "35-44", "45-54", "55-64", "65+"][place]
+
+    got = {r["band"]: (r["revenue"], r["units"], r["sales"], r["customers"]) for r in jobs.report_age_bands(spark, small).collect()}
+    assert got == _totals(sales, band)
+
+
+def test_monthly_reports(spark, small, wh):
+    sales = wh.read("tfvendas").collect()
+    true = _totals(sales, lambda r: (f"{r['data']:%Y-%m}", r["fonte_id"]))
+    rows = jobs.report_channel_comparison(spark, small).collect()
+    got = {}
+    for r in rows:
+        for channel, name in ((V.ONLINE, "online"), (V.STORE, "store")):
+            got[r["month"], channel] = (r[f"{name}_revenue"], r[f"{name}_units"], r[f"{name}_sales"])
+    assert got == {key: true.get(key, (0, 0, 0, 0))[:3] for key in got} and set(true) <= set(got)
+
+    months = defaultdict(list)
+    for r in wh.read("tfreviews").collect():
+        months[f"{r['data']:%Y-%m}"].append((float(r["polaridade"]), r["estrelas"]))
+    got = {r["month"]: (r["reviews"], float(r["mean_polarity"]), r["mean_stars"]) for r in jobs.report_polarity_trend(spark, small).collect()}
+    assert set(got) == set(months)
+    for month, own in months.items():
+        assert got[month] == pytest.approx((len(own), sum(p for p, _ in own) / len(own), sum(s for _, s in own) / len(own)), abs=1e-5)
+
+
+def test_terms_and_negative_emotions(spark, small, wh):
+    feedback = {r["feedback_id"]: r for r in wh.read("dimfeedback").collect()}
+    terms = Counter(t for r in feedback.values() for t in r["top3termos"].split(", ") if t != "n/a")
+    top = sorted(terms.items(), key=lambda x: (-x[1], x[0].encode()))[:10]
+    assert [(r["term"], r["reviews"]) for r in jobs.report_frequent_terms(spark, small).orderBy("rank").collect()] == top
+    labels = Counter(feedback[r["feedback_id"]]["top3emocoes"] for r in wh.read("tfreviews").where("polaridade < 0").collect())
+    got = {r["label"]: (r["reviews"], r["share"]) for r in jobs.report_negative_emotions(spark, small).collect()}
+    assert got == {label: (n, pytest.approx(n / labels.total())) for label, n in labels.items()}
+
+
 def test_repeat_rate(spark, small, wh):
     district = {r["zona_id"]: r["distrito"] for r in wh.read("dimzona").collect()}
     sales = defaultdict(dict)
