@@ -40,6 +40,7 @@ from armazem.plans.cycle import Interrupted, load_cycle
 from armazem.plans.history import dedupe_changes, district_history, load_district_history
 from armazem.plans.replay import load_store_catalogue, replay_sales
 from armazem.plans.stages import DEFAULT_CUTOFF, Stages
+from armazem.plans.summaries import active_customers, summarise_run
 from armazem.session import cut_lineage, new_folder
 from armazem.sources import store_csv
 from armazem.sources.tables import Sources
@@ -655,6 +656,26 @@ def report_sales_by_past_district(spark: SparkSession, folder: str) -> DataFrame
     return REP.report_sales_by_past_district(wh.read("tfvendas"), wh.read("dimcliente"), lived)
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products most often bought together with each product."""
+    return REP.bought_together(initial_warehouse(spark, folder).read("tfvendas"))
+
+
+def reconcile_sales_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's own sale totals against the loaded revenue, month by month."""
+    src, wh = Sources(spark, folder), initial_warehouse(spark, folder)
+    return REP.reconcile_sales_value(I.sales_delta(src.vendas, I.FLOOR_DATE, DEFAULT_CUTOFF), src.venda_produto, wh.read("tfvendas"))
+
+
+def active_customers_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers active in the past twelve months, from summaries that two load cycles left."""
+    src, root = Sources(spark, folder), new_folder(spark, "warehouse")
+    wh = Warehouse(spark, root)
+    for cutoff in ("2024-01-01", "2026-01-01"):
+        summarise_run(wh, load_cycle(spark, src, root, cutoff).run_id)
+    return active_customers(wh)
+
+
 # -- sketches, similarity and learning ------------------------------------------
 def approx_customers_per_district(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per district over all loaded sales."""

@@ -7,6 +7,7 @@ Layout below the warehouse root:
 * ``closed/run_id=<id>/``   rejects that a later run has loaded or judged anew
 * ``district_days/run_id=<id>/``   the last known district of a customer on a day
 * ``registry/run_id=<id>/``, ``crosswalk/run_id=<id>/``   identity snapshots
+* ``customer_sketches/run_id=<id>/``   distinct customers of a run's sales per month and district
 * ``audit/run_id=<id>/``   per-stage row counts
 * ``runs/``   one row per published run, written last
 
@@ -107,6 +108,9 @@ DISTRICT_DAYS = T.StructType(
         T.StructField("alterado_em", T.TimestampNTZType()), T.StructField("mudanca_id", L), T.StructField("run_id", S),
     ]
 )
+CUSTOMER_SKETCHES = T.StructType(
+    [T.StructField("month", D), T.StructField("distrito", S), T.StructField("customers", T.BinaryType()), T.StructField("run_id", S)]
+)
 REGISTRY = T.StructType(
     [T.StructField("key_type", S), T.StructField("key_value", S), T.StructField("sk", L), T.StructField("run_id", S)]
 )
@@ -198,6 +202,10 @@ class Warehouse:
         """Each customer's district on the days for which a change message came."""
         return self._published(self._read(f"{self.root}/district_days", DISTRICT_DAYS)).drop("run_id")
 
+    def read_customer_sketches(self) -> DataFrame:
+        """Summaries of the sales of every published run that was summarised."""
+        return self._published(self._read(f"{self.root}/customer_sketches", CUSTOMER_SKETCHES)).drop("run_id")
+
     def _latest_snapshot(self, path: str, schema: T.StructType) -> DataFrame:
         """Rows of the newest published run that wrote a snapshot at ``path``."""
         df = self._read(path, schema)
@@ -257,6 +265,10 @@ class Warehouse:
         out = days.select(*DISTRICT_DAYS.fieldNames()[:-1]).withColumn("run_id", F.lit(run_id))
         out.write.mode("append").partitionBy("run_id").parquet(f"{self.root}/district_days")
 
+    def save_customer_sketches(self, sketches: DataFrame, run_id: str) -> None:
+        out = sketches.select("month", "distrito", "customers").withColumn("run_id", F.lit(run_id))
+        out.write.mode("append").partitionBy("run_id").parquet(f"{self.root}/customer_sketches")
+
     def save_identity(self, registry: DataFrame, high_water: int, crosswalk: DataFrame, run_id: str) -> None:
         """One registry snapshot (with its high-water row) and one crosswalk snapshot per run."""
         hw = self.spark.createDataFrame([("high_water", None, int(high_water))], "key_type string, key_value string, sk long")

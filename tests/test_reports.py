@@ -11,6 +11,10 @@ from armazem import jobs
 from armazem.plans import sales as V
 from armazem.plans.history import DistrictHistory
 from armazem.plans.reports import report_sales_by_past_district
+from armazem.plans.summaries import active_customers, summarise_run
+from armazem.session import new_folder
+from armazem.sources.tables import Sources
+from armazem.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -142,6 +146,62 @@ def test_terms_and_negative_emotions(spark, small, wh):
     assert got == {label: (n, pytest.approx(n / labels.total())) for label, n in labels.items()}
 
 
+def test_bought_together(spark, small, wh):
+    baskets = defaultdict(set)
+    for r in wh.read("tfvendas").collect():
+        baskets[r["fonte_id"], r["venda_id"]].add(r["produto_id"])
+    sales, pairs = Counter(), defaultdict(Counter)
+    for items in baskets.values():
+        sales.update(items)
+        for a in items:
+            pairs[a].update(items - {a})
+    true = {}
+    for a, others in pairs.items():
+        for rank, b in enumerate(sorted(others, key=lambda b: (-others[b], sales[b], b))[:5], 1):
+            true[a, rank] = (b, others[b], pytest.approx(others[b] * len(baskets) / (sales[a] * sales[b])))
+    result = jobs.bought_together(spark, small)
+    assert {(r["produto_id"], r["rank"]): (r["companion_id"], r["sales_together"], r["lift"]) for r in result.collect()} == true
+    # Each task keeps only its own best companions before they meet.
+    assert "WindowGroupLimit" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shop_totals_reconcile(spark, small, wh):
+    src = Sources(spark, small)
+    lines = Counter(r["venda_id"] for r in src.venda_produto.collect())
+    units, value = Counter(), Counter()
+    for r in wh.read("tfvendas").where("fonte_id = 0").collect():
+        units[r["venda_id"]] += r["quantidade"]
+        value[r["venda_id"]] += r["quantidade"] * r["precounitario"]
+    true = defaultdict(lambda: [0, 0, 0])
+    for r in src.vendas.where("data_venda < '2026-01-01'").collect():
+        v = r["venda_id"]
+        rules = [("no_lines", not lines[v]), ("not_loaded", v not in units), ("partly_loaded", units[v] < lines[v]), ("equal", r["valor_total"] == value[v])]
+        row = true[f"{r['data_venda']:%Y-%m}", next((name for name, fits in rules if fits), "different")]
+        row[0], row[1], row[2] = row[0] + 1, row[1] + r["valor_total"], row[2] + value[v]
+    got = {(r["month"], r["status"]): [r["sales"], r["shop_total"], r["loaded_total"]] for r in jobs.reconcile_sales_value(spark, small).collect()}
+    assert got == dict(true)
+
+
+def test_active_customers_from_summaries(spark):
+    """Sales made up for the test: the second load adds a customer to a month of the first."""
+    wh = Warehouse(spark, new_folder(spark, "test-summaries"))
+    assert active_customers(wh).count() == 0
+    wh.append("dimzona", spark.sql("select * from values (1L, 'x', 'Faro'), (2L, 'y', 'Beja') t(zona_id, nome, distrito)"), "r-1")
+    sale = "select 1L venda_id, 1L produto_id, cast(c as bigint) cliente_id, date(d) data, cast(z as bigint) zona_id, 0 fonte_id, 1 quantidade, 1.0 precounitario from values"
+    wh.append("tfvendas", spark.sql(f"{sale} (1, '2023-01-05', 1), (2, '2023-01-09', 1), (1, '2023-03-01', 1), (3, '2023-02-01', 2) t(c, d, z)"), "r-1")
+    wh.publish("r-1", None)
+    summarise_run(wh, "r-1")
+    wh.append("tfvendas", spark.sql(f"{sale} (4, '2023-01-31', 1), (2, '2024-02-01', 1) t(c, d, z)"), "r-2")
+    wh.publish("r-2", None)
+    for _ in range(2):
+        summarise_run(wh, "r-2")
+    got = {(r["month"], r["distrito"]): r["customers"] for r in active_customers(wh).collect()}
+    year = [f"2023-{m:02}" for m in range(1, 13)]
+    faro = dict.fromkeys(year, 3) | {"2024-01": 1, "2024-02": 2}
+    beja = dict.fromkeys([*year[1:], "2024-01"], 1)
+    assert got == {(m, "Faro"): n for m, n in faro.items()} | {(m, "Beja"): n for m, n in beja.items()}
+
+
 def test_repeat_rate(spark, small, wh):
     district = {r["zona_id"]: r["distrito"] for r in wh.read("dimzona").collect()}
     sales = defaultdict(dict)
