@@ -15,7 +15,7 @@ from armazem.llm.decontamination import find_benchmark_items
 from armazem.llm.exact_duplicates import exact_duplicates
 from armazem.llm.language import identify_language
 from armazem.llm.licenses import scan_licenses
-from armazem.llm.line_templates import drop_recurring_lines
+from armazem.llm.line_templates import _WITHOUT, drop_recurring_lines
 from armazem.llm.near_duplicates import least_matches, near_duplicates
 from armazem.llm.pieces import encode_pieces
 from armazem.llm.learning import log_odds
@@ -153,6 +153,27 @@ def test_whole_blocks_go_and_edited_copies_stay(spark):
     assert got == {i: [text[0], text[-1]] if i < 40 else text for i, text in rows}
 
 
+def test_common_beginnings_and_numbered_lines(spark):
+    pick = random.Random(8)
+    line = lambda: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(9))
+    places = ["Rome", "Paris", "Oslo", "Cairo", "Lima", "Quito"]
+    # Columns that clash with names used inside the operator.
+    schema = "doc_id long, text string, _id long, id string, dropped int, doc string"
+    rows = [(i, f"{line()}\nShe went to {p}\n{line()}\nOffer {i} ends in {i + 3} days\n{line()}", 1, "x", 2, "y") for i, p in enumerate(places)]
+    got = {r["doc_id"]: r for r in drop_recurring_lines(spark.createDataFrame(rows, schema)).collect()}
+    for i, text, *rest in rows:
+        kept = text.split("\n")
+        assert got[i]["text"].split("\n") == kept[:3] + kept[4:]
+        assert [got[i][c] for c in ("_id", "id", "dropped", "doc")] == rest
+
+
+def test_line_removal_keeps_the_rest_in_order(spark):
+    text = "a\n\nb\nc\n"
+    for dropped in ([0], [1], [4], [0, 1, 2], [1, 3], [0, 1, 2, 3, 4], [0, 4]):
+        row = spark.createDataFrame([(text, dropped)], "text string, dropped array<int>").select(F.expr(_WITHOUT)).first()
+        assert row[0] == "\n".join(x for i, x in enumerate(text.split("\n")) if i not in dropped)
+
+
 def test_licence_families(spark):
     rows = [
         (1, "Some prose about birds.\nReleased under the MIT License."),
