@@ -11,8 +11,8 @@
    buckets still hold several groups then meet again, now over their rarest shingles:
    similar sets must have one of these in common, while texts that only share a
    common passage do not. All such pairs of two groups are compared, except those
-   that set sizes, the places of the shared shingle or a few bits of every MinHash
-   rule out.
+   that set sizes, the places of the shared shingle or the parities of the sets rule
+   out; none of these can rule out a similar pair.
 4. A compared pair is read in batches of 16 MinHashes. After each, the pair goes as
    soon as the posterior probability that its similarity reaches the threshold is
    below ``miss``. Survivors are confirmed on their full shingle sets.
@@ -21,7 +21,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from math import comb
 
 import numpy as np
@@ -36,7 +35,7 @@ from armazem.llm import flat
 HASHES = 128
 BAND = 4
 BATCH = 16
-PLANES = 3
+PARITY_BITS = 512
 #: Flipping these bits of an id gives a second, unrelated order in which to choose hubs.
 ORDER_MASK = 0x2B5A6C93D
 _rng = np.random.default_rng(8)
@@ -78,33 +77,38 @@ def _signatures(size: int):
     return run
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``sketch``: ``PLANES`` bits of every MinHash, one plane of bits after the other."""
-    for batch in batches:
-        sig = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
-        code = flat.mix(sig.astype(np.uint64))
-        planes = [np.packbits((code >> np.uint64(k)).astype(np.uint8) & 1, axis=1) for k in range(PLANES)]
-        longs = np.concatenate(planes, axis=1).view(np.int64)
-        ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * longs.shape[1])
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(longs.ravel()))], [*batch.schema.names, "sketch"])
-
-
-def _may_be_similar(a: Column, b: Column, size_a: Column, size_b: Column, percent: int, miss: float) -> Column:
-    """False for pairs whose set sizes, or whose sketches at chance ``miss``, rule the similarity out."""
-    longs = HASHES // 64
-    differ = [reduce(Column.bitwiseOR, (a[j].bitwiseXOR(b[j]) for j in range(i, PLANES * longs, longs))) for i in range(longs)]
-    # Unequal MinHashes still agree in all planes with probability 2 ** -PLANES.
-    agreement = percent / 100 + (1 - percent / 100) / 2**PLANES
-    most = HASHES - least_matches(agreement, miss)[-1][1]
+def _parities(key: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
+    """``PARITY_BITS`` bits per set: each tells whether an odd number of its shingles falls there.
+
+    A shingle that only one of two sets holds flips one bit, so the sets differ in at least
+    as many shingles as their bits do.
+    """
+    place = row * PARITY_BITS + (key % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(place, minlength=n * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """False for pairs ``a``, ``b`` whose set sizes or parities rule the similarity out."""
+    size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
+    differ = sum(F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_BITS // 64))
     sizes = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
-    return sizes & (sum(map(F.bit_count, differ)) <= most)
+    return sizes & (differ * (100 + percent) <= (size_a + size_b) * (100 - percent))
 
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in flat.slices(batches, "text"):
             key, row = flat.distinct(*flat.runs(flat.words(piece["text"], lower=True), size))
-            yield pa.RecordBatch.from_arrays([piece["id"], flat.blocks(key, np.searchsorted(row, np.arange(len(piece) + 1)))], ["id", "shingles"])
+            ends = pa.array(np.arange(len(piece) + 1, dtype=np.int32) * (PARITY_BITS // 64))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    piece["id"],
+                    flat.blocks(key, np.searchsorted(row, np.arange(len(piece) + 1))),
+                    pa.ListArray.from_arrays(ends, pa.array(_parities(key, row, len(piece)))),
+                ],
+                ["id", "shingles", "parity"],
+            )
 
     return run
 
@@ -215,10 +219,8 @@ def near_duplicates(
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = cut_lineage(members.join(shared, "bucket"))
     near = members.select("id").distinct()
-    heads = cut_lineage(
-        heads.join(near, "id", "left_semi").mapInArrow(_sketches, "id bigint, n_shingles bigint, signature binary, sketch array<bigint>")
-    )
-    sets = cut_lineage(texts.join(near, "id", "left_semi").mapInArrow(_sets(shingle_words), "id bigint, shingles binary").dropDuplicates(["id"]))
+    heads = cut_lineage(heads.join(near, "id", "left_semi"))
+    sets = cut_lineage(texts.join(near, "id", "left_semi").mapInArrow(_sets(shingle_words), "id bigint, shingles binary, parity array<bigint>").dropDuplicates(["id"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("u != v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
@@ -237,13 +239,21 @@ def near_duplicates(
     labels = members.join(groups, "id", "left").select("id", "bucket", F.coalesce("label", "id").alias("label"))
     mixed = labels.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
     left = labels.join(mixed, "bucket").select("id", "label").distinct()
-    apart = cut_lineage(left.join(_rarest(sets.join(left, "id", "left_semi"), percent), "id").join(heads.select("id", "n_shingles", "sketch"), "id"))
-    possible = _may_be_similar(F.col("a.sketch"), F.col("b.sketch"), F.col("a.n_shingles"), F.col("b.n_shingles"), percent, miss)
+    apart = cut_lineage(left.join(_rarest(sets.join(left, "id", "left_semi"), percent), "id").join(heads.select("id", "n_shingles"), "id").join(sets.select("id", "parity"), "id"))
+    # Most that meet are alike. So the documents of each shingle are first compared in a chain,
+    # in random order, and only what that leaves apart is compared in pairs.
+    of_shingle = Window.partitionBy("shingle").orderBy(F.xxhash64("id", "shingle"))
+    chained = apart.select(F.struct("*").alias("b"), F.lag(F.struct("*")).over(of_shingle).alias("a"))
+    possible = _enough_left(percent) & _may_be_similar(percent)
+    links = links.unionByName(confirmed(chained.where(F.col("a.label") != F.col("b.label")).where(possible).select(F.col("a.id").alias("u"), F.col("b.id").alias("v"))))
+    groups = connected_labels(links).withColumnRenamed("node", "id")
+    apart = cut_lineage(apart.drop("label").join(groups, "id", "left").withColumn("label", F.coalesce("label", "id")))
     smaller, larger = apart.where("inner").alias("a"), apart.alias("b")
     meet = F.expr("a.shingle = b.shingle and a.label != b.label and a.n_shingles <= b.n_shingles")
-    both = smaller.join(larger, meet & _enough_left(percent) & possible)
+    both = smaller.join(larger, meet & possible)
     rest = confirmed(both.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
-    groups = connected_labels(links.unionByName(rest)).select(F.col("node").alias("first"), F.col("label").alias("component_id"))
+    joined = groups.where("label != id").select(F.col("label").alias("u"), F.col("id").alias("v"))
+    groups = connected_labels(joined.unionByName(rest)).select(F.col("node").alias("first"), F.col("label").alias("component_id"))
     groups = firsts.join(groups, "first", "left").select("set_a", "set_b", F.coalesce("component_id", "first").alias("component_id"))
     own = F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.col("component_id"))
     return signed.select("id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left").select(
