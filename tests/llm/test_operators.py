@@ -190,7 +190,35 @@ def test_licences_do_not_depend_on_the_first_documents(spark):
     rows = [(i, f"{notice} {i}") for i in range(2000)] + [(i, f"Paragraph {i} tells of rivers, hills and towns.") for i in range(2000, 4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     got = {r["doc_id"]: r["family"] for r in scan_licenses(docs).collect()}
-    assert got == {i: "bsd-3-clause" for i in range(2000)}
+    # Licences of two and three clauses open with these words.
+    assert got == {i: "bsd" for i in range(2000)}
+
+
+def test_licence_families_that_differ_by_a_word(spark):
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0",
+        "This library is licensed under the GNU Lesser General Public License, version 3.": "lgpl-3.0",
+        "Licensed under the BSD 2-Clause License": "bsd-2-clause",
+        "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0\nInternational License.": "cc-by-sa",
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc",
+        "Licensed under the Apache License, Version 1.1": "apache-1.1",
+        'Licensed under the Apache License, Version 2.0 (the "License");': "apache-2.0",
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.": "gpl-3.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:": "mit",
+        "This work is licensed under the Harbour Public License, version 7.": "unknown",
+    }
+    rows = [(i, f"Hills and rivers.\n\n{notice}\n\nMore about towns.") for i, notice in enumerate(notices)]
+    rows += [(i, f"Paragraph {i} tells of rivers, hills and towns.") for i in range(100, 200)] + [(None, None), (None, ""), (None, "\n\n \n")]
+    docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, family int")
+    found = {r["doc_id"]: (r["paragraph"], r["family"]) for r in scan_licenses(docs).collect()}
+    assert found == {i: (1, family) for i, family in enumerate(notices.values())}
+    assert scan_licenses(docs.limit(0)).count() == 0
 
 
 def test_language_of_held_out_documents(spark, small):
