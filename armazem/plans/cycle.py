@@ -56,7 +56,8 @@ def _payload(df: DataFrame, exclude: tuple[str, ...] = ()) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns if c not in exclude]))
 
 
-def _rejects(df: DataFrame, entity: str, key: F.Column, reason: str = "reason") -> DataFrame:
+def reject_rows(df: DataFrame, entity: str, key: F.Column, reason: str = "reason") -> DataFrame:
+    """Rejected rows as the quarantine takes them, all other columns as JSON payload."""
     return df.select(
         F.lit(entity).alias("entity"),
         key.cast("string").alias("source_key"),
@@ -65,7 +66,8 @@ def _rejects(df: DataFrame, entity: str, key: F.Column, reason: str = "reason")
     )
 
 
-def _key(*cols: str) -> F.Column:
+def row_key(*cols: str) -> F.Column:
+    """Source key of a reject: its key columns, joined by colons."""
     return F.concat_ws(":", *[F.col(c).cast("string") for c in cols])
 
 
@@ -119,13 +121,14 @@ def plan_cycle(
         src.clientes, gaz, registry, hw0, known if not known.isEmpty() else None
     )
     registry1, hw1 = online.resolution.registry, online.resolution.high_water
-    dim_c_online = cut_lineage(new_rows(online.dimension, stored["dimcliente"], "cliente_id"))
+    wanted = online.dimension.join(wh.read_erased(), "cliente_id", "left_anti")
+    dim_c_online = cut_lineage(new_rows(wanted, stored["dimcliente"], "cliente_id"))
     xwalk = C.online_crosswalk(online.rows).unionByName(xwalk_stored.where(F.col("source") != "online"))
 
     # Products from the catalogue, plus store baskets in the first cycle.
     prod_online, prod_online_bad = P.dim_product_online(src.produtos)
-    rejects = [_rejects(prod_online_bad, "produto_online", F.col("produto_id"))]
-    rejects.append(_rejects(online.rejects, "cliente_online", F.col("sk")))
+    rejects = [reject_rows(prod_online_bad, "produto_online", F.col("produto_id"))]
+    rejects.append(reject_rows(online.rejects, "cliente_online", F.col("sk")))
 
     extracted: dict[str, DataFrame | int] = {"cliente_online": src.clientes, "produto_online": src.produtos}
     loaded: dict[str, DataFrame] = {}
@@ -143,13 +146,13 @@ def plan_cycle(
         dim_c_store = cut_lineage(
             new_rows(C.kept_store_customers(store_c.triage), stored["dimcliente"].unionByName(dim_c_online), "cliente_id")
         )
-        rejects.append(_rejects(store_c.rejects, "cliente_loja", F.col("sk")))
+        rejects.append(reject_rows(store_c.rejects, "cliente_loja", F.col("sk")))
         districts.append(store_c.lines.select("distrito", F.col("_ord").alias("_order")))
 
         exploded = P.explode_store_lines(P.parse_list_cells(store))
         store_p = P.dim_product_store(exploded.positions)
-        rejects.append(_rejects(store_p.missing_id, "produto_loja", _key("ficheiro", "linha", "pos")))
-        rejects.append(_rejects(store_p.incomplete, "produto_loja", F.col("produto_id")))
+        rejects.append(reject_rows(store_p.missing_id, "produto_loja", row_key("ficheiro", "linha", "pos")))
+        rejects.append(reject_rows(store_p.incomplete, "produto_loja", F.col("produto_id")))
         catalogue = P.product_union(prod_online, store_p.dimension)
         extracted["cliente_loja"] = store
         extracted["produto_loja"] = exploded.positions
@@ -179,7 +182,7 @@ def plan_cycle(
     cz = V.customer_zones(src.clientes, gaz, zones_all)
     online_f = V.fact_sales_online(headers, src.venda_produto, keys, products_all, cz, save=True)
     facts = [online_f.facts]
-    rejects.append(_rejects(online_f.rejects, "venda_online", _key("venda_id", "produto_id")))
+    rejects.append(reject_rows(online_f.rejects, "venda_online", row_key("venda_id", "produto_id")))
     # Every extracted line is one unit of a fact or of a reject.
     units = online_f.facts.select("quantidade").unionByName(online_f.rejects.select("quantidade"))
     extracted["venda_online"] = units.agg(F.sum("quantidade")).first()[0] or 0
@@ -194,9 +197,9 @@ def plan_cycle(
         # Unequal ids and prices reject the sale; another unequal list only keeps the
         # line out of the catalogue, and its sale can still load.
         unlisted = exploded.rejects.where(F.size("produtos_id") == F.size("produtos_preco"))
-        rejects.append(_rejects(unlisted, "produto_loja", _key("ficheiro", "linha")))
-        rejects.append(_rejects(store_f.line_rejects, "venda_loja", _key("ficheiro", "linha")))
-        rejects.append(_rejects(store_f.position_rejects, "venda_loja", _key("ficheiro", "linha", "pos")))
+        rejects.append(reject_rows(unlisted, "produto_loja", row_key("ficheiro", "linha")))
+        rejects.append(reject_rows(store_f.line_rejects, "venda_loja", row_key("ficheiro", "linha")))
+        rejects.append(reject_rows(store_f.position_rejects, "venda_loja", row_key("ficheiro", "linha", "pos")))
         extracted["venda_loja"] = store
         dates.append(store.select(parse_event_date("data").alias("data")))
 
@@ -213,7 +216,7 @@ def plan_cycle(
     validated = R.validate_reviews(delta, registry2, customers_all, zones_all, products_all)
     last_fid = stored["dimfeedback"].agg(F.max("feedback_id")).first()[0] or 0
     rev = R.build_reviews(cut_lineage(validated), src.palavras_vazias, src.lexico, int(last_fid))
-    rejects.append(_rejects(rev.rejects, "review", F.col("_id")))
+    rejects.append(reject_rows(rev.rejects, "review", F.col("_id")))
 
     cal_new = cut_lineage(dim_calendar(observed_dates(dates), stored["dimcalendario"]))
 
@@ -269,11 +272,11 @@ def enforce_constraints(
         if t == "tfvendas":
             # Attribute sale rows to their channel, keyed like the channel's other rejects.
             online = bad.where(F.col("fonte_id") == V.ONLINE)
-            rejected.append(_rejects(online, "venda_online", _key("venda_id", "produto_id")))
+            rejected.append(reject_rows(online, "venda_online", row_key("venda_id", "produto_id")))
             store = bad.where(F.col("fonte_id") == V.STORE)
-            rejected.append(_rejects(store, "venda_loja", _key(*PRIMARY_KEYS[t])))
+            rejected.append(reject_rows(store, "venda_loja", row_key(*PRIMARY_KEYS[t])))
         else:
-            rejected.append(_rejects(bad, "review", _key("feedback_id")))
+            rejected.append(reject_rows(bad, "review", row_key("feedback_id")))
     return out, rejected
 
 
@@ -342,6 +345,6 @@ def late_rows(wh: Warehouse, cycle: CycleResult) -> DataFrame:
     before = lambda fact: wh.read(fact, [cycle.run_id]).where(F.col("data") <= F.lit(cycle.marks[fact]))
     sales = before("tfvendas").where(F.col("fonte_id") == V.ONLINE)
     reviews = before("tfreviews").join(wh.read("dimfeedback", [cycle.run_id]), "feedback_id")
-    return sales.select(F.lit("tfvendas").alias("fact_name"), _key("venda_id", "produto_id").alias("source_key"), "data").unionByName(
+    return sales.select(F.lit("tfvendas").alias("fact_name"), row_key("venda_id", "produto_id").alias("source_key"), "data").unionByName(
         reviews.select(F.lit("tfreviews").alias("fact_name"), F.col("_id").alias("source_key"), "data")
     )

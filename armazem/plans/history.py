@@ -93,7 +93,9 @@ def load_district_history(
     """
     wh = Warehouse(spark, root)
     run = run_id or new_run_id()
-    new = cut_lineage(district_days(changes, gazetteer, wh.read_crosswalk()))
+    # Erased customers take no part, so that a feed can't bring their district back.
+    customers = wh.read_crosswalk().join(wh.read_erased().withColumnRenamed("cliente_id", "sk"), "sk", "left_anti")
+    new = cut_lineage(district_days(changes, gazetteer, customers))
     stored = cut_lineage(_last_of_day(wh.read_district_days().join(new.select("sk").distinct(), "sk", "left_semi")))
     merged = cut_lineage(_last_of_day(stored.unionByName(new)))
     before, after = district_intervals(stored), district_intervals(merged)

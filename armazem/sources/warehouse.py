@@ -5,6 +5,8 @@ Layout below the warehouse root:
 * ``tables/<name>/run_id=<id>/``   the rows each run appended to a table
 * ``quarantine/entity=<e>/run_id=<id>/``   rejected rows with their reason
 * ``closed/run_id=<id>/``   rejects that a later run has loaded or judged anew
+* ``replaced/run_id=<id>/``   periods of sales that a run has loaded anew, and the runs it replaces there
+* ``erased/run_id=<id>/``   keys of customers whose personal data was erased
 * ``district_days/run_id=<id>/``   the last known district of a customer on a day
 * ``registry/run_id=<id>/``, ``crosswalk/run_id=<id>/``   identity snapshots
 * ``customer_sketches/run_id=<id>/``   distinct customers of a run's sales per month and district
@@ -102,6 +104,13 @@ QUARANTINE = _schema(
 CLOSED = T.StructType(
     [T.StructField("entity", S), T.StructField("source_key", S), T.StructField("rejected_run", S), T.StructField("run_id", S)]
 )
+REPLACED = T.StructType(
+    [
+        T.StructField("fonte_id", I), T.StructField("first", D), T.StructField("last", D),
+        T.StructField("replaced_run", S), T.StructField("run_id", S),
+    ]
+)
+ERASED = T.StructType([T.StructField("cliente_id", L), T.StructField("run_id", S)])
 DISTRICT_DAYS = T.StructType(
     [
         T.StructField("sk", L), T.StructField("dia", D), T.StructField("distrito", S),
@@ -169,7 +178,9 @@ class Warehouse:
         """
         path = f"{self.root}/tables/{table}"
         if table not in VERSIONED:
-            return self._published(self._read(path, _with_run(TABLES[table])), runs).drop("run_id")
+            runs = self.published_runs() if runs is None else runs
+            df = self._published(self._read(path, _with_run(TABLES[table])), runs)
+            return (self._without_replaced(df, runs) if table == "tfvendas" else df).drop("run_id")
         schema = T.StructType([*TABLES[table].fields, T.StructField(WITHDRAWN, T.BooleanType())])
         df = self._published(self._read(path, _with_run(schema)), runs)
         order = self._read(f"{self.root}/runs", RUNS).select("run_id", "published_at")
@@ -181,6 +192,18 @@ class Warehouse:
         kept = latest.where(~F.coalesce(F.col(f"_row.{WITHDRAWN}"), F.lit(False)))
         return kept.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in TABLES[table].fieldNames()])
 
+    def _without_replaced(self, sales: DataFrame, runs: list[str]) -> DataFrame:
+        """Hide sales of periods that a later run loaded anew: a filter, so reads need no shuffle."""
+        periods = self._published(self._read(f"{self.root}/replaced", REPLACED), runs)
+        for p in periods.groupBy("fonte_id", "first", "last").agg(F.collect_set("replaced_run").alias("runs")).collect():
+            in_period = (F.col("fonte_id") == p["fonte_id"]) & F.col("data").between(F.lit(p["first"]), F.lit(p["last"]))
+            sales = sales.where(~(F.col("run_id").isin(p["runs"]) & in_period))
+        return sales
+
+    def read_erased(self) -> DataFrame:
+        """Keys of the customers whose personal data was erased and must not come back."""
+        return self._published(self._read(f"{self.root}/erased", ERASED)).select("cliente_id").distinct()
+
     def register_views(self) -> None:
         """Make every table queryable by its name in this session's SQL.
 
@@ -261,6 +284,14 @@ class Warehouse:
         out = rejects.select("entity", "source_key", F.col("run_id").alias("rejected_run"), F.lit(run_id).alias("run_id"))
         out.write.mode("append").partitionBy("run_id").parquet(f"{self.root}/closed")
 
+    def replace_sales(self, source: int, first: dt.date, last: dt.date, run_id: str) -> None:
+        """Let this run's sales of a source take the place of all published ones from ``first`` to ``last``."""
+        rows = [(source, first, last, old, run_id) for old in self.published_runs()]
+        self.spark.createDataFrame(rows, REPLACED).write.mode("append").partitionBy("run_id").parquet(f"{self.root}/replaced")
+
+    def save_erased(self, keys: DataFrame, run_id: str) -> None:
+        keys.select("cliente_id", F.lit(run_id).alias("run_id")).write.mode("append").partitionBy("run_id").parquet(f"{self.root}/erased")
+
     def save_district_days(self, days: DataFrame, run_id: str) -> None:
         out = days.select(*DISTRICT_DAYS.fieldNames()[:-1]).withColumn("run_id", F.lit(run_id))
         out.write.mode("append").partitionBy("run_id").parquet(f"{self.root}/district_days")
