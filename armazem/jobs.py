@@ -38,6 +38,7 @@ from armazem.plans import sales as V
 from armazem.plans.conformed import calendar_rows
 from armazem.plans.cycle import Interrupted, load_cycle
 from armazem.plans.history import dedupe_changes, district_history, load_district_history
+from armazem.plans import insights
 from armazem.plans.replay import load_store_catalogue, replay_sales
 from armazem.plans.stages import DEFAULT_CUTOFF, Stages
 from armazem.plans.summaries import active_customers, summarise_run
@@ -667,6 +668,18 @@ def reconcile_sales_value(spark: SparkSession, folder: str) -> DataFrame:
     return REP.reconcile_sales_value(I.sales_delta(src.vendas, I.FLOOR_DATE, DEFAULT_CUTOFF), src.venda_produto, wh.read("tfvendas"))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in five segments by how recently, how often and for how much they buy."""
+    return insights.customer_segments(initial_warehouse(spark, folder).read("tfvendas"), DEFAULT_CUTOFF)
+
+
+def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast units per product and month of 2025, learned from the sales before that year."""
+    sales, model = initial_warehouse(spark, folder).read("tfvendas"), new_folder(spark, "demand-model")
+    insights.train_demand(sales, DEFAULT_CUTOFF.year - 1, model)
+    return insights.forecast_demand(sales, model)
+
+
 def active_customers_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Customers active in the past twelve months, from summaries that two load cycles left."""
     src, root = Sources(spark, folder), new_folder(spark, "warehouse")
