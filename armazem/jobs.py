@@ -673,6 +673,12 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return insights.customer_segments(initial_warehouse(spark, folder).read("tfvendas"), DEFAULT_CUTOFF)
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products per customer that they have not bought yet, from what is bought together and their own stars."""
+    wh = initial_warehouse(spark, folder)
+    return insights.recommend_products(wh.read("tfvendas"), wh.read("tfreviews"))
+
+
 def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast units per product and month of 2025, learned from the sales before that year."""
     sales, model = initial_warehouse(spark, folder).read("tfvendas"), new_folder(spark, "demand-model")
