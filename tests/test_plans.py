@@ -34,3 +34,10 @@ def test_equal_texts_stay_separate_rows(spark):
     assert "collect_list" not in pairs._jdf.queryExecution().optimizedPlan().toString()
     got = {(r["id_a"], r["id_b"]): round(r["similarity"], 3) for r in pairs.collect()}
     assert got == {(a, b): 0.833 if b == 4 else 1.0 for b in range(5) for a in range(b)}
+
+
+def test_near_duplicate_pairs_are_judged_where_they_meet(spark, capsys):
+    texts = spark.createDataFrame([(i, f"a b c d e f w{i % 3}") for i in range(6)], "id long, text string")
+    near_duplicates(texts, "id", F.split("text", " ")).explain()
+    after_join = capsys.readouterr().out.split("SortMergeJoin")[0]
+    assert "Exchange" not in after_join
