@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from armazem.plans import sales as V
-from armazem.plans.cycle import Interrupted, load_cycle
+from armazem.plans.cycle import Interrupted, load_cycle, plan_cycle
 from armazem.plans.products import parse_list_cells
 from armazem.session import new_folder
 from armazem.sources.store_csv import read_store_csv
@@ -157,3 +158,19 @@ def test_created_tables_are_readable_and_kept(spark):
     wh.publish("r-zones", None)
     wh.create()
     assert wh.read("dimzona").count() == 1
+
+
+def test_interrupted_cycle_stops_before_later_sources(spark, small):
+    class WithoutReviews(Sources):
+        @property
+        def reviews(self):
+            raise AssertionError("read although the cycle stops before reviews")
+
+    with pytest.raises(Interrupted):
+        load_cycle(spark, WithoutReviews(spark, small), new_folder(spark, "test-early-stop"), stop_after="dimproduto")
+
+
+def test_customers_are_resolved_once(spark, src):
+    frames = plan_cycle(spark, src, Warehouse(spark, new_folder(spark, "test-once")), dt.date(2026, 1, 1))
+    read_again = frames.quarantine.inputFiles() + frames.crosswalk.inputFiles() + frames.registry.inputFiles()
+    assert not [f for f in read_again if "clientes" in f]
