@@ -19,7 +19,7 @@ from armazem.plans import customers as C
 from armazem.plans import sales as V
 from armazem.plans.conformed import dim_calendar, observed_dates
 from armazem.plans.cycle import reject_rows, row_key
-from armazem.session import cut_lineage
+from armazem.session import save_rows
 from armazem.sources.tables import Sources
 from armazem.sources.warehouse import WITHDRAWN, Warehouse, new_run_id, split_registry
 
@@ -53,13 +53,13 @@ def reload_sales(
     before = stored.where((F.col("fonte_id") == V.ONLINE) & in_period(F.col("data"))).select(*line, F.col("quantidade").alias("_before"))
     both = before.join(judged.facts.select(*line, F.col("quantidade").alias("_after")), line, "full")
     quantity = lambda column: F.coalesce(column, F.lit(0))
-    changes = cut_lineage(
+    changes = save_rows(
         both.select(*line, quantity("_before").alias("quantity_before"), quantity("_after").alias("quantity_after"))
         .where("quantity_before != quantity_after")
     )
 
     rejected_on = F.get_json_object("payload", "$.data").cast("date")
-    old = cut_lineage(wh.read_quarantine().where((F.col("entity") == ONLINE_SALE) & in_period(rejected_on)))
+    old = save_rows(wh.read_quarantine().where((F.col("entity") == ONLINE_SALE) & in_period(rejected_on)))
     wh.append("dimcalendario", dim_calendar(observed_dates([headers.select("data_venda")]), wh.read("dimcalendario")), run)
     wh.append("tfvendas", judged.facts, run)
     wh.replace_sales(V.ONLINE, first, last, run)
@@ -81,7 +81,7 @@ def erase_customers(spark: SparkSession, requests: DataFrame, root: str, run_id:
     crosswalk = wh.read_crosswalk()
     asked = requests.select(F.col("cliente_id").cast("string").alias("source_id"))
     keys = crosswalk.where("source = 'online'").join(asked, "source_id", "left_semi")
-    erased = cut_lineage(keys.select(F.col("sk").alias("cliente_id")).distinct())
+    erased = save_rows(keys.select(F.col("sk").alias("cliente_id")).distinct())
     registry, high_water = split_registry(wh.read_registry())
     by_sk = erased.withColumnRenamed("cliente_id", "sk")
 
@@ -91,7 +91,7 @@ def erase_customers(spark: SparkSession, requests: DataFrame, root: str, run_id:
     about = rejects.where(customers).join(erased.select(F.col("cliente_id").cast("string").alias("source_key")), "source_key", "left_semi")
     addresses = registry.where("key_type = 'email'").join(by_sk, "sk", "left_semi").select(F.col("key_value").alias("_email")).distinct()
     written = rejects.where(~customers).withColumn("_email", email_key(F.get_json_object("payload", "$.email")))
-    about = cut_lineage(about.unionByName(written.join(addresses, "_email", "left_semi").drop("_email"), allowMissingColumns=True))
+    about = save_rows(about.unionByName(written.join(addresses, "_email", "left_semi").drop("_email"), allowMissingColumns=True))
     fields = F.map_filter(F.from_json("payload", "map<string,string>"), lambda name, _: ~name.isin(*PERSONAL))
 
     rows = wh.read("dimcliente").join(erased, "cliente_id", "left_semi")
@@ -99,9 +99,9 @@ def erase_customers(spark: SparkSession, requests: DataFrame, root: str, run_id:
         "cliente_id", F.lit(C.DEFAULT_EMAIL).alias("nome"), F.lit(C.DEFAULT_EMAIL).alias("email"), F.lit(ERASED_BIRTH).alias("data_nascimento"),
         F.lit(0).alias("nif"), F.lit(C.DEFAULT_GENDER).alias("genero"), F.lit(UNKNOWN_DISTRICT).alias("distrito"),
     )
-    wh.append("dimcliente", cut_lineage(blank), run)
+    wh.append("dimcliente", save_rows(blank), run)
     past = wh.read("dimclientehistorico").join(erased, "cliente_id", "left_semi")
-    wh.append("dimclientehistorico", cut_lineage(past.withColumn(WITHDRAWN, F.lit(True))), run)
+    wh.append("dimclientehistorico", save_rows(past.withColumn(WITHDRAWN, F.lit(True))), run)
     wh.save_identity(registry.join(by_sk, "sk", "left_anti"), high_water, crosswalk, run)
     wh.close_rejects(about, run)
     wh.quarantine(about.withColumn("payload", F.to_json(fields)), run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from armazem.operators.lookups import UNKNOWN_DISTRICT, repair_district
 from armazem.operators.merge import keep_first, new_rows
-from armazem.session import cut_lineage
+from armazem.session import save_rows
 from armazem.sources.warehouse import WITHDRAWN, Warehouse, new_run_id
 
 
@@ -95,13 +95,13 @@ def load_district_history(
     run = run_id or new_run_id()
     # Erased customers take no part, so that a feed can't bring their district back.
     customers = wh.read_crosswalk().join(wh.read_erased().withColumnRenamed("cliente_id", "sk"), "sk", "left_anti")
-    new = cut_lineage(district_days(changes, gazetteer, customers))
-    stored = cut_lineage(_last_of_day(wh.read_district_days().join(new.select("sk").distinct(), "sk", "left_semi")))
-    merged = cut_lineage(_last_of_day(stored.unionByName(new)))
+    new = save_rows(district_days(changes, gazetteer, customers))
+    stored = save_rows(_last_of_day(wh.read_district_days().join(new.select("sk").distinct(), "sk", "left_semi")))
+    merged = save_rows(_last_of_day(stored.unionByName(new)))
     before, after = district_intervals(stored), district_intervals(merged)
     columns = before.history.columns
     change = lambda rows, others, name: rows.join(others, columns, "left_anti").withColumn("change", F.lit(name))
-    changed = cut_lineage(
+    changed = save_rows(
         change(before.history, after.history, "withdrawn").unionByName(change(after.history, before.history, "added"))
     )
 
@@ -112,7 +112,7 @@ def load_district_history(
     gone = new_rows(gone, added, ["cliente_id", "data_inicio"]).withColumn(WITHDRAWN, F.lit(True))
     wh.append("dimclientehistorico", added.withColumn(WITHDRAWN, F.lit(False)).unionByName(gone), run)
     updated = apply_district_changes(dim, after)
-    wh.append("dimcliente", cut_lineage(updated.join(dim, list(dim.columns), "left_anti").select(*dim.columns)), run)
+    wh.append("dimcliente", save_rows(updated.join(dim, list(dim.columns), "left_anti").select(*dim.columns)), run)
     wh.save_district_days(merged.join(stored, list(merged.columns), "left_anti"), run)
     wh.publish(run, None)
     return changed

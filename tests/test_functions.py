@@ -12,9 +12,10 @@ from armazem.functions.dates import calendar_columns, parse_birth_date, parse_ev
 from armazem.functions.labels import emotion_label
 from armazem.functions.lists import parse_list
 from armazem.functions.numbers import coerce_whole, to_money
-from armazem.functions.text import clean_text, compose_name, email_key
+from armazem.functions.text import clean_text, compose_name, email_key, strip
 from armazem.operators.lookups import repair_district
 from armazem.operators.merge import keep_first, survivorship
+from armazem.session import save_rows
 from armazem.sources.store_csv import normalize_name, normalize_name_column, split_fields
 from armazem.sources.warehouse import Warehouse
 
@@ -184,3 +185,19 @@ def test_unreadable_warehouse_is_an_error(spark, tmp_path):
     (tmp_path / "runs" / "part-0.parquet").write_text("made-up damaged file")
     with pytest.raises(Exception):
         Warehouse(spark, str(tmp_path)).latest_run()
+
+
+def test_strip_removes_the_white_space_that_python_strips(spark):
+    chars = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c <= 0xDFFF]
+    texts = spark.createDataFrame([(f"{c}a{c}b{c}",) for c in chars], "v string")
+    for r in texts.select("v", strip("v").alias("r")).collect():
+        assert r["r"] == r["v"].strip()
+
+
+def test_saved_rows_have_a_known_size(spark):
+    # A join to few saved rows is a broadcast, however large the tables they came from seem.
+    few = spark.range(100_000).crossJoin(spark.range(100_000).select(F.col("id").alias("b")).where("b < 1")).where("id < 3")
+    saved = save_rows(few.select("id", F.array(F.lit("x"), F.lit(None)).alias("list"), F.struct("b").alias("_ord")))
+    assert sorted((r["id"], r["list"], r["_ord"]["b"]) for r in saved.collect()) == [(i, ["x", None], 0) for i in range(3)]
+    plan = spark.range(10**9).join(saved, "id")._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
