@@ -15,6 +15,8 @@ from armazem.functions.numbers import coerce_whole, to_money
 from armazem.functions.text import clean_text, compose_name, email_key, strip
 from armazem.operators.lookups import repair_district
 from armazem.operators.merge import keep_first, survivorship
+from armazem.operators.quality import constraint_flags
+from armazem.plans.sales import fact_sales_store
 from armazem.session import save_rows
 from armazem.sources.store_csv import normalize_name, normalize_name_column, split_fields
 from armazem.sources.warehouse import Warehouse
@@ -201,3 +203,41 @@ def test_saved_rows_have_a_known_size(spark):
     assert sorted((r["id"], r["list"], r["_ord"]["b"]) for r in saved.collect()) == [(i, ["x", None], 0) for i in range(3)]
     plan = spark.range(10**9).join(saved, "id")._jdf.queryExecution().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_review_text_keeps_the_same_characters_in_one_pass(spark):
+    text = "".join(chr(c) for c in range(0x20, 0x3100) if not 0xD800 <= c < 0xE000)
+    both = spark.createDataFrame([(text,)], "t string").select(
+        clean_text("t").alias("got"),
+        F.regexp_replace(F.regexp_replace(F.lower("t"), r"(?U)\p{Nd}", ""), r"(?U)[^\p{L}\p{N}_\s]", "").alias("want"),
+    ).first()
+    assert both["got"] == both["want"]
+
+
+def test_constraints_join_rows_with_offending_keys_only(spark, tmp_path):
+    spark.createDataFrame([(1,), (2,)], "id long").write.parquet(f"{tmp_path}/dimension")
+    dimension = spark.read.parquet(f"{tmp_path}/dimension")
+    rows = spark.createDataFrame([(1, 1), (2, 2), (2, 2), (3, 9), (4, None), (None, 1)], "k long, d long")
+    flagged = constraint_flags(rows, ["k"], {"d": (dimension, "id")})
+    got = sorted((r["k"] or 0, r["d"] or 0, r["_null"], r["_dup"], r["_orphan"]) for r in flagged.collect())
+    assert got == [
+        (0, 1, True, False, False), (1, 1, False, False, False), (2, 2, False, True, False), (2, 2, False, True, False),
+        (3, 9, False, False, True), (4, 0, True, False, True),
+    ]
+    assert not [f for f in flagged.inputFiles() if "/dimension/" in f]
+
+
+def test_store_sales_from_parsed_lists(spark):
+    columns = "ficheiro string, linha long, vendas_id string, cliente_id string, distrito string, concelho string, data string"
+    line = ("loja.csv", 2, "7", "5", "Norte", None, "2024-01-31")
+    texts = spark.createDataFrame([(*line, "[1, 2]", "[9.99, 1.5]")], f"{columns}, produtos_id string, produtos_preco string")
+    lists = spark.createDataFrame([(*line, ["1", "2"], ["9.99", "1.5"])], f"{columns}, produtos_id array<string>, produtos_preco array<string>")
+    others = (
+        spark.createDataFrame([("Norte", "Vila", 1)], "distrito string, concelho string, prioridade int"),
+        spark.createDataFrame([("5", 50)], "source_id string, sk long"),
+        spark.createDataFrame([(50,)], "cliente_id long"),
+        spark.createDataFrame([(1, "Norte")], "zona_id long, distrito string"),
+        spark.createDataFrame([(1,), (2,)], "produto_id long"),
+    )
+    found = [sorted(map(tuple, fact_sales_store(store, *others).facts.collect())) for store in (texts, lists)]
+    assert found[0] == found[1] and len(found[0]) == 2
